@@ -17,33 +17,33 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting must be present (a machine-local folder would
-    not survive the loss of an executor).  In local mode, where the machine
-    is the whole cluster, a fresh temporary folder is taken when it is unset
-    and recorded as the session's checkpoint folder.
+    The setting (or a folder already given to ``setCheckpointDir``) is used
+    as it is.  On a cluster one of them must be present: a machine-local
+    folder would not survive the loss of an executor.  In local mode, where
+    the machine is the whole cluster, a fresh temporary folder is taken when
+    neither is set, and it becomes the session's checkpoint folder.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = sc.getCheckpointDir()
     if current:
-        return os.path.dirname(current.rstrip("/")) if "/" in current else current
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by all executors"
-        )
+        # setCheckpointDir(d) checkpoints into d/<application folder>.
+        return current.rstrip("/").rsplit("/", 1)[0]
+    if not (sc.master or "").startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     path = tempfile.mkdtemp(prefix="aerotally-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    sc.setCheckpointDir(path)
     return path
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
+    """Make sure ``DataFrame.checkpoint()`` has a reliable folder; return the
+    shared folder."""
     root = shared_dir(spark)
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 

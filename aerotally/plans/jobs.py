@@ -13,17 +13,18 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerotally.operators import cotravel, graph, itinerary, quality, traffic
-from aerotally.plans import reports
+from aerotally.plans import incremental, reports, requests
 from aerotally.session import ensure_checkpoint_dir, fresh_path
 from aerotally.sources import csv_lines
 from aerotally.sources.tables import (
     read_csv_lines,
     read_flights,
     read_passengers,
+    read_range_requests,
 )
 
 BETWEEN_START = _dt.date(2023, 1, 1)
@@ -343,3 +344,66 @@ def write_report_csv(spark: SparkSession, root: str) -> DataFrame:
         reports.REPORT_ORDER["Q2AnswerFile"],
     )
     return reports.report_lines(spark, path)
+
+
+# -------------------------------------------------------- batch requests
+
+def range_requests_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs for every stored date-range request; rejected requests are
+    written beside the result."""
+    result, rejected = requests.answer_requests(read_flights(spark, root), read_range_requests(spark, root))
+    work = _work(spark, "requests")
+    rejected.write.mode("overwrite").parquet(os.path.join(work, "rejected"))
+    result.write.mode("overwrite").parquet(os.path.join(work, "pairs"))
+    return spark.read.parquet(os.path.join(work, "pairs"))
+
+
+# ------------------------------------------------------------ incremental
+
+def incremental_csv_load(spark: SparkSession, root: str) -> DataFrame:
+    """Flight CSV files loaded once each as they arrive.
+
+    The files arrive in file-name order in three waves, and a load run
+    follows each wave; every run loads only the files not loaded before.
+    """
+    lines = read_csv_lines(spark, root)
+    files = lines.where(F.col("fileName").startswith(csv_lines.FLIGHT_PREFIX)).select("fileName").distinct()
+    waves = files.select("fileName", F.ntile(3).over(Window.orderBy("fileName")).alias("wave"))
+    work = _work(spark, "incremental-load")
+    for wave in (1, 2, 3):
+        arrived = lines.join(waves.where(F.col("wave") <= wave).select("fileName"), "fileName", "left_semi")
+        incremental.load_new_flight_files(arrived, work)
+    return incremental.loaded_boardings(spark, work)
+
+
+def pair_counts_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Stored pair counts kept current by merging new boardings.
+
+    Boardings arrive one flight date at a time (null dates last); the merge
+    job catches up once per calendar quarter of arrivals, merging every date
+    that arrived since its previous run.
+    """
+    flights = read_flights(spark, root)
+    quarters = [
+        (r["y"], r["q"])
+        for r in flights.where(F.col("date").isNotNull())
+        .select(F.year("date").alias("y"), F.quarter("date").alias("q"))
+        .distinct()
+        .orderBy("y", "q")
+        .collect()
+    ]
+    work = _work(spark, "pair-merge")
+    for y, q in quarters:
+        cutoff = _dt.date(y + (q == 4), (3 * q) % 12 + 1, 1)
+        incremental.merge_pair_batches(flights.where(F.col("date") < F.lit(cutoff)), work)
+    incremental.merge_pair_batches(flights, work)
+    return incremental.stored_pair_counts(spark, work)
+
+
+def passenger_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Passenger table merged with the passenger CSV files, written and
+    returned."""
+    merged = incremental.upsert_passengers(read_passengers(spark, root), read_csv_lines(spark, root))
+    path = os.path.join(_work(spark, "passenger-upsert"), "passengers")
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

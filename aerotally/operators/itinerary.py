@@ -37,7 +37,7 @@ def _ordered_tos(legs: Column) -> Column:
     )
 
 
-def _combine_days(day: DataFrame) -> DataFrame:
+def combine_days(day: DataFrame) -> DataFrame:
     """Longest stretch per passenger from per-day summaries.
 
     ``day`` has one row per (passengerId, date) with ``home`` (the day holds a
@@ -83,6 +83,14 @@ def longest_run_outside(flights: DataFrame, country: str = HOME_COUNTRY) -> Data
     passenger gets a row (null IDs form one passenger), 0 when there is no
     stretch.  Rows are ordered by ``longestRun`` descending, then ID.
     """
+    day = day_summaries(flights, country)
+    return combine_days(day).orderBy(F.desc("longestRun"), F.asc_nulls_first("passengerId"))
+
+
+def day_summaries(flights: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
+    """Per (passenger, day): whether the day holds an arrival in ``country``,
+    the arrivals outside before the first one (``prefix``) and after the
+    last one (``suffix``), and the best stretch inside the day."""
     legs = flights.groupBy("passengerId", "date", "flightId", "to").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -97,13 +105,12 @@ def longest_run_outside(flights: DataFrame, country: str = HOME_COUNTRY) -> Data
     )
     legs = legs.withColumn("c", F.sum(F.col("isHome").cast("int")).over(in_day))
     pieces = legs.groupBy("passengerId", "date", "c").agg(F.sum("w").alias("s"))
-    day = pieces.groupBy("passengerId", "date").agg(
+    return pieces.groupBy("passengerId", "date").agg(
         (F.max("c") > 0).alias("home"),
         F.coalesce(F.sum(F.when(F.col("c") == 0, F.col("s"))), F.lit(0)).alias("prefix"),
         F.max_by("s", "c").alias("suffix"),
         F.max("s").alias("best"),
     )
-    return _combine_days(day).orderBy(F.desc("longestRun"), F.asc_nulls_first("passengerId"))
 
 
 def longest_run_array(flights: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
@@ -130,7 +137,7 @@ def longest_run_array(flights: DataFrame, country: str = HOME_COUNTRY) -> DataFr
         F.col("r.suffix").alias("suffix"),
         F.col("r.best").alias("best"),
     )
-    return _combine_days(day)
+    return combine_days(day)
 
 
 def distinct_countries_outside(flights: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:

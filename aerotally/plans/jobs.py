@@ -20,11 +20,13 @@ from aerotally.operators import cotravel, graph, itinerary, quality, traffic
 from aerotally.plans import incremental, reports, requests
 from aerotally.session import ensure_checkpoint_dir, fresh_path
 from aerotally.sources import csv_lines
+from aerotally.streaming import feed
 from aerotally.sources.tables import (
     read_csv_lines,
     read_flights,
     read_passengers,
     read_range_requests,
+    table_path,
 )
 
 BETWEEN_START = _dt.date(2023, 1, 1)
@@ -407,3 +409,83 @@ def passenger_upsert(spark: SparkSession, root: str) -> DataFrame:
     path = os.path.join(_work(spark, "passenger-upsert"), "passengers")
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# --------------------------------------------------------------- streaming
+
+def _feed_source(root: str) -> str:
+    return feed.single_file_source(table_path(root, "boarding_feed"))
+
+
+def stream_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The feed appended once per event to a boardings table."""
+    work = _work(spark, "feed-ingest")
+    table = os.path.join(work, "boardings")
+    feed.run_to_end(
+        feed.read_feed_stream(spark, _feed_source(root)),
+        os.path.join(work, "checkpoint"),
+        sink=feed.FeedIngest(table),
+    )
+    return feed.ingested(spark, table)
+
+
+def stream_late_boardings(spark: SparkSession, root: str) -> DataFrame:
+    """Feed events received more than three days after their flight day."""
+    work = _work(spark, "feed-late")
+    late = os.path.join(work, "late")
+    feed.run_to_end(
+        feed.read_feed_stream(spark, _feed_source(root)),
+        os.path.join(work, "checkpoint"),
+        sink=feed.FeedIngest(os.path.join(work, "boardings"), late_path=late),
+    )
+    return feed.late_events(spark, late)
+
+
+def stream_longest_run_outside(spark: SparkSession, root: str) -> DataFrame:
+    """Longest run outside the UK per passenger, kept current from the feed."""
+    work = _work(spark, "feed-runs")
+    runs = os.path.join(work, "runs")
+    feed.run_to_end(
+        feed.read_feed_stream(spark, _feed_source(root)),
+        os.path.join(work, "checkpoint"),
+        sink=feed.FeedIngest(os.path.join(work, "boardings"), runs_path=runs),
+    )
+    return feed.current_runs(spark, runs)
+
+
+def stream_flights_per_month(spark: SparkSession, root: str) -> DataFrame:
+    """Boardings per month of year, kept current from the feed."""
+    work = _work(spark, "feed-months")
+    result = os.path.join(work, "result")
+    feed.run_to_end(
+        feed.monthly_counts_stream(feed.read_feed_stream(spark, _feed_source(root))),
+        os.path.join(work, "checkpoint"),
+        sink=feed.overwrite_sink(result),
+        output_mode="complete",
+    )
+    return spark.read.parquet(result).orderBy(F.asc_nulls_first("Month"))
+
+
+def stream_frequent_flyers(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 most frequent named flyers, kept current from the feed."""
+    work = _work(spark, "feed-top")
+    top = os.path.join(work, "top")
+    feed.run_to_end(
+        feed.passenger_counts_stream(feed.read_feed_stream(spark, _feed_source(root))),
+        os.path.join(work, "checkpoint"),
+        sink=feed.TopFlyers(read_passengers(spark, root), top),
+        output_mode="update",
+    )
+    return feed.current_top_flyers(spark, top)
+
+
+def stream_flown_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs sharing a flight ID more than three times, from the feed."""
+    work = _work(spark, "feed-pairs")
+    store = os.path.join(work, "pairs")
+    feed.run_to_end(
+        feed.distinct_events(feed.read_feed_stream(spark, _feed_source(root))),
+        os.path.join(work, "checkpoint"),
+        sink=feed.PairStore(store),
+    )
+    return feed.stream_pairs(spark, store)

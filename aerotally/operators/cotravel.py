@@ -164,6 +164,27 @@ def _check_min(min_flights: int) -> None:
         raise ValueError("min_flights must be at least 1")
 
 
+def with_enough_flights(flights: DataFrame, min_flights: int) -> DataFrame:
+    """Rows of passengers with at least ``min_flights`` distinct flight IDs
+    (dated, passenger and flight known).
+
+    Two passengers share at most as many flight IDs as either of them has,
+    so for a threshold on distinct shared flights this cut is exact: it
+    drops only passengers who can be in no kept pair, before any pair is
+    built.
+    """
+    usable = flights.where(_not_null(["passengerId", "flightId", "date"]))
+    if min_flights <= 1:
+        return usable
+    enough = (
+        usable.groupBy("passengerId")
+        .agg(F.count_distinct("flightId").alias("k"))
+        .where(F.col("k") >= min_flights)
+        .select("passengerId")
+    )
+    return usable.join(enough, "passengerId", "left_semi")
+
+
 def shared_flights(flights: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Per pair: distinct flight IDs shared on the same date, with the first
     and last date of a shared (flight, date)."""
@@ -189,8 +210,9 @@ def flown_together_between(
     inclusive date range, labelled with the range (``From``, ``To``)."""
     _check_min(min_flights)
     start, end = _date(start), _date(end)
+    in_range = with_enough_flights(flights_between(flights, start, end), min_flights)
     counts = (
-        pair_rows(flights_between(flights, start, end), ["flightId", "date"], block_size)
+        pair_rows(in_range, ["flightId", "date"], block_size)
         .groupBy("passenger1Id", "passenger2Id")
         .agg(F.count_distinct("flightId").alias("numberOfFlightsTogether"))
         .where(F.col("numberOfFlightsTogether") >= min_flights)
@@ -206,7 +228,7 @@ def pair_shared_span(
     """Pairs with at least ``min_flights`` distinct shared flights over all
     time, with the first and last date they flew together."""
     _check_min(min_flights)
-    return shared_flights(flights, block_size).where(
+    return shared_flights(with_enough_flights(flights, min_flights), block_size).where(
         F.col("numberOfFlightsTogether") >= min_flights
     )
 

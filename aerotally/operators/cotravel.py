@@ -379,9 +379,19 @@ def recycled_flight_ids(flights: DataFrame) -> DataFrame:
 
 def table_diff(left: DataFrame, right: DataFrame) -> DataFrame:
     """Rows of either table missing from the other, compared as sets; ``side``
-    says which table holds them."""
-    return left.subtract(right).select(F.lit("left_only").alias("side"), "*").unionByName(
-        right.subtract(left).select(F.lit("right_only").alias("side"), "*")
+    says which table holds them.
+
+    Both tables are tagged and unioned, then grouped on all their columns
+    (nulls equal, as in a set difference): one shuffle, and each input is
+    computed once.
+    """
+    cols = left.columns
+    tagged = left.select(*cols, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
+        right.select(*cols, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
+    )
+    seen = tagged.groupBy(*cols).agg(F.max("_l").alias("_l"), F.max("_r").alias("_r"))
+    return seen.where(F.col("_l") != F.col("_r")).select(
+        F.when(F.col("_l") == 1, F.lit("left_only")).otherwise(F.lit("right_only")).alias("side"), *cols
     )
 
 

@@ -66,11 +66,18 @@ def pair_rows(
     Returns ``keys..., passenger1Id, passenger2Id, w`` with ``passenger1Id <
     passenger2Id`` as text and ``w = m1 * m2``, one row per (flight key,
     pair).  Oversized flights are split into blocks (see the module notes);
-    finding them costs one small aggregate job.
+    finding them costs one count per flight key.
     """
     keys = list(keys)
     manifest = weighted_manifest(flights, keys)
-    sizes = manifest.groupBy(*keys).agg(F.count(F.lit(1)).alias("k"))
+    # Rows per flight bound its distinct passengers from above and cost one
+    # map-side-combined count; a flight over the bound only gets more
+    # blocks than it needs, which changes no result.
+    sizes = (
+        flights.where(_not_null(keys + ["passengerId"]))
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("k"))
+    )
     hot = sizes.where(F.col("k") > block_size).select(
         *keys, F.ceil(F.col("k") / F.lit(block_size)).cast("int").alias("nb")
     )

@@ -384,22 +384,28 @@ def recycled_flight_ids(flights: DataFrame) -> DataFrame:
     )
 
 
-def table_diff(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Rows of either table missing from the other, compared as sets; ``side``
-    says which table holds them.
-
-    Both tables are tagged and unioned, then grouped on all their columns
-    (nulls equal, as in a set difference): one shuffle, and each input is
-    computed once.
+def table_diff(left: DataFrame, right: DataFrame, bags: bool = False) -> DataFrame:
+    """Rows of either table missing from the other; ``side`` says which table
+    holds them.
+
+    As sets (the default) a row is listed once when only one table has it.
+    With ``bags=True`` repeats count: a row held m times on the left and n
+    times on the right is listed m - n times as left-only (or n - m times as
+    right-only).  Both tables are tagged and unioned, then grouped on all
+    their columns (nulls equal): one shuffle, and each input is computed once.
     """
     cols = left.columns
     tagged = left.select(*cols, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
         right.select(*cols, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
     )
-    seen = tagged.groupBy(*cols).agg(F.max("_l").alias("_l"), F.max("_r").alias("_r"))
-    return seen.where(F.col("_l") != F.col("_r")).select(
-        F.when(F.col("_l") == 1, F.lit("left_only")).otherwise(F.lit("right_only")).alias("side"), *cols
-    )
+    agg = F.sum if bags else F.max
+    seen = tagged.groupBy(*cols).agg(agg("_l").alias("_l"), agg("_r").alias("_r"))
+    diff = seen.where(F.col("_l") != F.col("_r"))
+    side = F.when(F.col("_l") > F.col("_r"), F.lit("left_only")).otherwise(F.lit("right_only"))
+    if bags:
+        copies = F.explode(F.array_repeat(F.lit(1), F.abs(F.col("_l") - F.col("_r")).cast("int")))
+        return diff.select(side.alias("side"), *cols, copies.alias("_copy")).drop("_copy")
+    return diff.select(side.alias("side"), *cols)
 
 
 def between_count_diff(flights: DataFrame, start: DateLike, end: DateLike, min_flights: int = 1) -> DataFrame:

@@ -91,13 +91,13 @@ def day_summaries(flights: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
     """Per (passenger, day): whether the day holds an arrival in ``country``,
     the arrivals outside before the first one (``prefix``) and after the
     last one (``suffix``), and the best stretch inside the day."""
-    legs = flights.groupBy("passengerId", "date", "flightId", "to").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    # Rows go to the window as they are: repeated legs sit next to each
+    # other in the order and carry the same destination, so they need no
+    # merging first.
     is_home = F.coalesce(F.col("to") == F.lit(country), F.lit(False))
-    legs = legs.withColumn("isHome", is_home).withColumn(
-        "w", F.when(F.col("to").isNotNull() & ~F.col("isHome"), F.col("n")).otherwise(F.lit(0))
-    )
+    legs = flights.select("passengerId", "date", "flightId", F.col("to")).withColumn(
+        "isHome", is_home
+    ).withColumn("w", F.when(F.col("to").isNotNull() & ~F.col("isHome"), F.lit(1)).otherwise(F.lit(0)))
     in_day = (
         Window.partitionBy("passengerId", "date")
         .orderBy(F.asc_nulls_first("flightId"), F.asc_nulls_first("to"))
@@ -149,7 +149,9 @@ def distinct_countries_outside(flights: DataFrame, country: str = HOME_COUNTRY)
     ``country`` separates stretches.  Every passenger gets a row, 0 when no
     stretch holds a place.
     """
-    legs = flights.select("passengerId", *[F.col(f"`{c}`") for c in _LEG_ORDER]).distinct()
+    # Repeated legs change neither where stretches end nor their distinct
+    # places, so rows are used as they are.
+    legs = flights.select("passengerId", *[F.col(f"`{c}`") for c in _LEG_ORDER])
     first = legs.groupBy("passengerId").agg(F.min(_leg_struct()).alias("l"))
     origin = first.select(
         "passengerId",

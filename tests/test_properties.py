@@ -171,3 +171,18 @@ def test_results_do_not_depend_on_partitioning(spark):
     many = spark.createDataFrame(data, FLIGHT_SCHEMA).repartition(7)
     for op in (cotravel.pair_counts, itinerary.longest_run_outside, itinerary.distinct_countries_outside):
         assert sorted_rows(op(one)) == sorted_rows(op(many))
+
+
+def test_table_diff_sets_and_bags(spark):
+    left = spark.createDataFrame([("a", 1), ("a", 1), ("b", None), ("c", 3)], "k string, v int")
+    right = spark.createDataFrame([("a", 1), ("b", None), ("d", 4), ("d", 4)], "k string, v int")
+    assert sorted_rows(cotravel.table_diff(left, right)) == [
+        ("left_only", "c", 3),
+        ("right_only", "d", 4),
+    ]
+    expected_bags = sorted(
+        [tuple(["left_only"]) + tuple(r) for r in left.exceptAll(right).collect()]
+        + [tuple(["right_only"]) + tuple(r) for r in right.exceptAll(left).collect()],
+        key=lambda r: tuple((x is None, str(x)) for x in r),
+    )
+    assert sorted_rows(cotravel.table_diff(left, right, bags=True)) == expected_bags

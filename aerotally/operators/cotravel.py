@@ -83,13 +83,17 @@ def pair_rows(
     )
     n_hot = hot.count()
 
+    # The join multiplies rows, so the exchange feeding it keeps the
+    # session's partition count: sized by its small input, adaptive
+    # coalescing would put every pair of a stage into one task.
+    parts = int(flights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if n_hot == 0:
         # Every flight is small: partition the raw rows by the flight key
         # once; the weights and both sides of the self-join then share it.
         local = (
             flights.where(_not_null(keys + ["passengerId"]))
             .select(*keys, "passengerId")
-            .repartition(*keys)
+            .repartition(parts, *keys)
             .groupBy(*keys, "passengerId")
             .agg(F.count(F.lit(1)).alias("m"))
         )
@@ -123,8 +127,10 @@ def pair_rows(
         F.col("blk").alias("j"),
         F.explode(F.sequence(F.lit(0), F.col("blk"))).alias("i"),
     )
+    on = keys + ["i", "j"]
     return (
-        left.join(right, keys + ["i", "j"])
+        left.repartition(parts, *on)
+        .join(right.repartition(parts, *on), on)
         .where((F.col("i") < F.col("j")) | (F.col("pa") < F.col("pb")))
         .select(
             *keys,

@@ -55,31 +55,45 @@ def weighted_manifest(flights: DataFrame, keys=("flightId",)) -> DataFrame:
     )
 
 
+def flight_sizes(flights: DataFrame, keys=("flightId",)) -> DataFrame:
+    """Rows per flight key (``k``), counting rows that can pair.
+
+    Rows bound a flight's distinct passengers from above and cost one
+    map-side-combined count; a flight judged by this bound only gets more
+    blocks than it needs, which changes no result.
+    """
+    keys = list(keys)
+    return (
+        flights.where(_not_null(keys + ["passengerId"]))
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("k"))
+    )
+
+
 def pair_rows(
     flights: DataFrame,
     keys=("flightId",),
     block_size: int = DEFAULT_BLOCK_SIZE,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Canonical passenger pairs per flight key.
 
     Returns ``keys..., passenger1Id, passenger2Id, w`` with ``passenger1Id <
     passenger2Id`` as text and ``w = m1 * m2``, one row per (flight key,
     pair).  Oversized flights are split into blocks (see the module notes);
-    finding them costs one count per flight key.
+    finding them costs one count per flight key.  ``sizes`` may give that
+    count on coarser or earlier data -- any columns among ``keys`` and a
+    ``k`` no smaller than the rows of each group -- so a caller that
+    filtered or expanded its rows need not compute them twice.
     """
     keys = list(keys)
     manifest = weighted_manifest(flights, keys)
-    # Rows per flight bound its distinct passengers from above and cost one
-    # map-side-combined count; a flight over the bound only gets more
-    # blocks than it needs, which changes no result.
-    sizes = (
-        flights.where(_not_null(keys + ["passengerId"]))
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("k"))
-    )
+    if sizes is None:
+        sizes = flight_sizes(flights, keys)
+    size_keys = [c for c in sizes.columns if c in keys]
     hot = sizes.where(F.col("k") > block_size).select(
-        *keys, F.ceil(F.col("k") / F.lit(block_size)).cast("int").alias("nb")
+        *size_keys, F.ceil(F.col("k") / F.lit(block_size)).cast("int").alias("nb")
     )
     n_hot = hot.count()
 
@@ -107,7 +121,7 @@ def pair_rows(
 
     hot_side = F.broadcast(hot) if n_hot <= max_broadcast_rows else hot
     blocked = (
-        manifest.join(hot_side, keys, "left")
+        manifest.join(hot_side, size_keys, "left")
         .withColumn("nb", F.coalesce(F.col("nb"), F.lit(1)))
         .withColumn("blk", F.pmod(F.xxhash64("passengerId"), F.col("nb")).cast("int"))
     )
@@ -198,17 +212,35 @@ def with_enough_flights(flights: DataFrame, min_flights: int) -> DataFrame:
     return usable.join(enough, "passengerId", "left_semi")
 
 
-def shared_flights(flights: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+def _distinct_flights(pairs: DataFrame, with_span: bool = False) -> DataFrame:
+    """Distinct flight IDs per pair from pair rows keyed by (flight, date).
+
+    One shuffle by pair, then two local aggregates (per pair and flight,
+    then per pair): the plan Spark would build for a distinct count needs
+    a second shuffle, and with the dates alongside it doubles every row.
+    """
+    per_flight = (
+        pairs.repartition(
+            int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+            "passenger1Id",
+            "passenger2Id",
+        )
+        .groupBy("passenger1Id", "passenger2Id", "flightId")
+        .agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    )
+    aggs = [F.count(F.lit(1)).alias("numberOfFlightsTogether")]
+    if with_span:
+        aggs += [F.min("first").alias("firstShared"), F.max("last").alias("lastShared")]
+    return per_flight.groupBy("passenger1Id", "passenger2Id").agg(*aggs)
+
+
+def shared_flights(
+    flights: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, sizes: DataFrame | None = None
+) -> DataFrame:
     """Per pair: distinct flight IDs shared on the same date, with the first
     and last date of a shared (flight, date)."""
-    return (
-        pair_rows(flights, ["flightId", "date"], block_size)
-        .groupBy("passenger1Id", "passenger2Id")
-        .agg(
-            F.count_distinct("flightId").alias("numberOfFlightsTogether"),
-            F.min("date").alias("firstShared"),
-            F.max("date").alias("lastShared"),
-        )
+    return _distinct_flights(
+        pair_rows(flights, ["flightId", "date"], block_size, sizes=sizes), with_span=True
     )
 
 
@@ -223,13 +255,14 @@ def flown_together_between(
     inclusive date range, labelled with the range (``From``, ``To``)."""
     _check_min(min_flights)
     start, end = _date(start), _date(end)
-    in_range = with_enough_flights(flights_between(flights, start, end), min_flights)
-    counts = (
-        pair_rows(in_range, ["flightId", "date"], block_size)
-        .groupBy("passenger1Id", "passenger2Id")
-        .agg(F.count_distinct("flightId").alias("numberOfFlightsTogether"))
-        .where(F.col("numberOfFlightsTogether") >= min_flights)
+    in_range = flights_between(flights, start, end)
+    pairs = pair_rows(
+        with_enough_flights(in_range, min_flights),
+        ["flightId", "date"],
+        block_size,
+        sizes=flight_sizes(in_range, ["flightId", "date"]),
     )
+    counts = _distinct_flights(pairs).where(F.col("numberOfFlightsTogether") >= min_flights)
     return counts.select(
         *PAIR_COLUMNS, F.lit(start).alias("From"), F.lit(end).alias("To")
     )
@@ -241,7 +274,8 @@ def pair_shared_span(
     """Pairs with at least ``min_flights`` distinct shared flights over all
     time, with the first and last date they flew together."""
     _check_min(min_flights)
-    return shared_flights(with_enough_flights(flights, min_flights), block_size).where(
+    sizes = flight_sizes(flights, ["flightId", "date"])
+    return shared_flights(with_enough_flights(flights, min_flights), block_size, sizes).where(
         F.col("numberOfFlightsTogether") >= min_flights
     )
 

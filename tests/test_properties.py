@@ -186,3 +186,17 @@ def test_table_diff_sets_and_bags(spark):
         key=lambda r: tuple((x is None, str(x)) for x in r),
     )
     assert sorted_rows(cotravel.table_diff(left, right, bags=True)) == expected_bags
+
+
+def test_split_flights_with_coarser_sizes(spark, data_dir):
+    import os
+
+    from aerotally.plans.requests import answer_requests
+    from aerotally.sources.tables import read_flights, read_range_requests
+
+    folder = os.path.join(data_dir, "sf0.001")
+    f, r = read_flights(spark, folder), read_range_requests(spark, folder)
+    split = cotravel.flown_together_between(f, 2, "2023-01-01", "2023-12-31", block_size=2)
+    whole = cotravel.flown_together_between(f, 2, "2023-01-01", "2023-12-31")
+    assert sorted_rows(split) == sorted_rows(whole)
+    assert sorted_rows(answer_requests(f, r, block_size=2)[0]) == sorted_rows(answer_requests(f, r)[0])

@@ -59,7 +59,7 @@ def flight_sizes(flights: DataFrame, keys=("flightId",)) -> DataFrame:
     """Rows per flight key (``k``), counting rows that can pair.
 
     Rows bound a flight's distinct passengers from above and cost one
-    map-side-combined count; a flight judged by this bound only gets more
+    map-side-combined count; a flight measured by this bound only gets more
     blocks than it needs, which changes no result.
     """
     keys = list(keys)

@@ -1,4 +1,4 @@
-"""The original application's test cases and our edge cases, on rows built here."""
+"""Worked examples of each question and its edge cases, on rows built here."""
 
 from __future__ import annotations
 

@@ -456,14 +456,13 @@ def stream_longest_run_outside(spark: SparkSession, root: str) -> DataFrame:
 def stream_flights_per_month(spark: SparkSession, root: str) -> DataFrame:
     """Boardings per month of year, kept current from the feed."""
     work = _work(spark, "feed-months")
-    result = os.path.join(work, "result")
+    months = os.path.join(work, "months")
     feed.run_to_end(
-        feed.monthly_counts_stream(feed.read_feed_stream(spark, _feed_source(root))),
+        feed.read_feed_stream(spark, _feed_source(root)),
         os.path.join(work, "checkpoint"),
-        sink=feed.overwrite_sink(result),
-        output_mode="complete",
+        sink=feed.FeedIngest(os.path.join(work, "boardings"), consumers=[feed.MonthlyCounts(months)]),
     )
-    return spark.read.parquet(result).orderBy(F.asc_nulls_first("Month"))
+    return feed.monthly_counts(spark, months)
 
 
 def stream_frequent_flyers(spark: SparkSession, root: str) -> DataFrame:
@@ -471,10 +470,11 @@ def stream_frequent_flyers(spark: SparkSession, root: str) -> DataFrame:
     work = _work(spark, "feed-top")
     top = os.path.join(work, "top")
     feed.run_to_end(
-        feed.passenger_counts_stream(feed.read_feed_stream(spark, _feed_source(root))),
+        feed.read_feed_stream(spark, _feed_source(root)),
         os.path.join(work, "checkpoint"),
-        sink=feed.TopFlyers(read_passengers(spark, root), top),
-        output_mode="update",
+        sink=feed.FeedIngest(
+            os.path.join(work, "boardings"), consumers=[feed.TopFlyers(read_passengers(spark, root), top)]
+        ),
     )
     return feed.current_top_flyers(spark, top)
 
@@ -484,8 +484,8 @@ def stream_flown_together(spark: SparkSession, root: str) -> DataFrame:
     work = _work(spark, "feed-pairs")
     store = os.path.join(work, "pairs")
     feed.run_to_end(
-        feed.distinct_events(feed.read_feed_stream(spark, _feed_source(root))),
+        feed.read_feed_stream(spark, _feed_source(root)),
         os.path.join(work, "checkpoint"),
-        sink=feed.PairStore(store),
+        sink=feed.FeedIngest(os.path.join(work, "boardings"), consumers=[feed.PairStore(store)]),
     )
     return feed.stream_pairs(spark, store)

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.operators.traffic import DateLike, _date, flights_between
-from aerotally.session import DEFAULT_BROADCAST_ROWS
+from aerotally.session import DEFAULT_BROADCAST_ROWS, shuffle_partitions
 
 # Passengers per flight beyond which a flight's pairs are built block by block.
 DEFAULT_BLOCK_SIZE = 2048
@@ -100,7 +100,7 @@ def pair_rows(
     # The join multiplies rows, so the exchange feeding it keeps the
     # session's partition count: sized by its small input, adaptive
     # coalescing would put every pair of a stage into one task.
-    parts = int(flights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = shuffle_partitions(flights.sparkSession)
     if n_hot == 0:
         # Every flight is small: partition the raw rows by the flight key
         # once; the weights and both sides of the self-join then share it.
@@ -220,11 +220,7 @@ def _distinct_flights(pairs: DataFrame, with_span: bool = False) -> DataFrame:
     a second shuffle, and with the dates alongside it doubles every row.
     """
     per_flight = (
-        pairs.repartition(
-            int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-            "passenger1Id",
-            "passenger2Id",
-        )
+        pairs.repartition(shuffle_partitions(pairs.sparkSession), "passenger1Id", "passenger2Id")
         .groupBy("passenger1Id", "passenger2Id", "flightId")
         .agg(F.min("date").alias("first"), F.max("date").alias("last"))
     )

@@ -222,10 +222,24 @@ def itinerary_so_far(flights: DataFrame) -> DataFrame:
 
 
 def passenger_itineraries(flights: DataFrame) -> DataFrame:
-    """Per passenger: number of legs and the ordered list of destinations."""
-    return flights.groupBy("passengerId").agg(
-        F.count(F.lit(1)).alias("legs"),
-        _ordered_tos(F.collect_list(_leg_struct())).alias("countries"),
+    """Per passenger: number of legs and the ordered list of destinations.
+
+    Legs are sorted within each (passenger, day) first; the passenger's list
+    is then the day lists in date order, so the final sort has one element
+    per day rather than one per leg.
+    """
+    days = flights.groupBy("passengerId", "date").agg(
+        F.count(F.lit(1)).alias("n"),
+        _ordered_tos(F.collect_list(_leg_struct())).alias("dayTos"),
+    )
+    return days.groupBy("passengerId").agg(
+        F.sum("n").alias("legs"),
+        F.flatten(
+            F.transform(
+                F.array_sort(F.collect_list(F.struct(F.col("date").alias("d"), F.col("dayTos").alias("t")))),
+                lambda x: x["t"],
+            )
+        ).alias("countries"),
     )
 
 

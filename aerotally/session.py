@@ -47,6 +47,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, or the default parallelism
+    when the setting is not a number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return int(value)
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism
+
+
 def fresh_path(root: str, name: str) -> str:
     """A path under ``root`` that no earlier run has used."""
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")

@@ -1,4 +1,4 @@
-"""One job per published question: ``job(spark, tables_dir) -> DataFrame``.
+"""One job per question: ``job(spark, tables_dir) -> DataFrame``.
 
 Each job reads the stored tables of ``tables_dir`` (``flight_data``,
 ``passengers``, ``boarding_feed``, ``csv_lines``, ``range_requests`` as

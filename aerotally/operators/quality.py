@@ -111,11 +111,9 @@ def quarantine_reason(flights: DataFrame) -> DataFrame:
 
 def write_quarantine(checked: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write usable rows to ``clean_path`` and the others, with their reason,
-    to ``quarantine_path``."""
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
-        clean_path
-    )
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    to ``quarantine_path``; both must be new paths."""
+    checked.where(F.col("reason").isNull()).drop("reason").write.parquet(clean_path)
+    checked.where(F.col("reason").isNotNull()).write.parquet(quarantine_path)
 
 
 DUPLICATE_BOARDINGS_SQL = """

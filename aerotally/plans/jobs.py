@@ -258,8 +258,8 @@ def load_flight_csv(spark: SparkSession, root: str) -> DataFrame:
     lines are written, and the table is returned."""
     typed, rejects = csv_lines.load_flight_lines(read_csv_lines(spark, root))
     work = _work(spark, "flight-csv")
-    typed.write.mode("overwrite").parquet(os.path.join(work, "boardings"))
-    rejects.write.mode("overwrite").parquet(os.path.join(work, "rejected"))
+    typed.write.parquet(os.path.join(work, "boardings"))
+    rejects.write.parquet(os.path.join(work, "rejected"))
     return spark.read.parquet(os.path.join(work, "boardings"))
 
 
@@ -267,8 +267,8 @@ def load_passenger_csv(spark: SparkSession, root: str) -> DataFrame:
     """Passenger rows from the passenger CSV files, written with rejects."""
     typed, rejects = csv_lines.load_passenger_lines(read_csv_lines(spark, root))
     work = _work(spark, "passenger-csv")
-    typed.write.mode("overwrite").parquet(os.path.join(work, "passengers"))
-    rejects.write.mode("overwrite").parquet(os.path.join(work, "rejected"))
+    typed.write.parquet(os.path.join(work, "passengers"))
+    rejects.write.parquet(os.path.join(work, "rejected"))
     return spark.read.parquet(os.path.join(work, "passengers"))
 
 
@@ -337,7 +337,7 @@ def write_report_csv(spark: SparkSession, root: str) -> DataFrame:
     work = _work(spark, "report-csv")
     result = traffic.frequent_flyers(read_flights(spark, root), read_passengers(spark, root))
     staged = os.path.join(work, "_stage")
-    result.write.mode("overwrite").parquet(staged)
+    result.write.parquet(staged)
     path = os.path.join(work, "Q2AnswerFile")
     reports.write_csv_file(
         spark.read.parquet(staged),
@@ -355,8 +355,8 @@ def range_requests_batch(spark: SparkSession, root: str) -> DataFrame:
     written beside the result."""
     result, rejected = requests.answer_requests(read_flights(spark, root), read_range_requests(spark, root))
     work = _work(spark, "requests")
-    rejected.write.mode("overwrite").parquet(os.path.join(work, "rejected"))
-    result.write.mode("overwrite").parquet(os.path.join(work, "pairs"))
+    rejected.write.parquet(os.path.join(work, "rejected"))
+    result.write.parquet(os.path.join(work, "pairs"))
     return spark.read.parquet(os.path.join(work, "pairs"))
 
 
@@ -367,7 +367,7 @@ def passenger_upsert(spark: SparkSession, root: str) -> DataFrame:
     returned."""
     merged = incremental.upsert_passengers(read_passengers(spark, root), read_csv_lines(spark, root))
     path = os.path.join(_work(spark, "passenger-upsert"), "passengers")
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.parquet(path)
     return spark.read.parquet(path)
 
 

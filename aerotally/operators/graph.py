@@ -10,7 +10,9 @@ at the fixed point every component is a star around its smallest ID.
 
 Each round's edges are checkpointed to the session's checkpoint folder, so
 the plan of round n does not contain rounds 1 to n-1 and a lost executor
-recomputes at most one round.
+recomputes at most one round.  A hub keeps most of a component's edges under
+one node; the table of smallest neighbours is checkpointed before the edges
+join it, which leaves a plain join that adaptive execution splits by size.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from aerotally.session import ensure_checkpoint_dir
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    low = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    low = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")).checkpoint()
     return (
         both.where(F.col("v") > F.col("u"))
         .join(low, "u")
@@ -56,11 +58,12 @@ def _unsettled(edges: DataFrame) -> int:
     ).count()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node of an undirected edge list ``(a, b)``.
 
     Returns ``node, component`` where ``component`` is the smallest node of
-    the component as text.
+    the component in the order of the node type.  Rounds go on until every
+    component is a star; without edges the result is empty.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -70,12 +73,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    for _ in range(max_rounds):
+    while _unsettled(current):
         current = _small_star(_large_star(current)).checkpoint()
-        if _unsettled(current) == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not settle")
     roots = current.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return current.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
 

@@ -6,8 +6,10 @@ Every job takes ``(spark, tables_dir)``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aerotally.llm import ngram_join
+from aerotally.llm import bpe, ngram_join, packing
+from aerotally.llm.vocabulary import vocabulary_file
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -17,3 +19,20 @@ def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents sharing nine tenths of their three-word shingles, as groups."""
     return ngram_join.similar_texts(_read(spark, tables_dir, "documents"), words=3, percent=90)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into training sequences of 1024 tokens."""
+    return packing.pack_documents(_read(spark, tables_dir, "documents"), vocabulary_file("byte_bpe_50k.tiktoken"))
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and digests of every document's token ids and of the text decoded from them."""
+    ranks = vocabulary_file("byte_bpe_multi_50k.tiktoken")
+    decoded = bpe.decode_ids(bpe.encode_texts(_read(spark, tables_dir, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )

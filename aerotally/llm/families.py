@@ -30,7 +30,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def tiles(members: DataFrame, block_weight: int) -> DataFrame:
     """Place the rows ``(id, family, weight, ...)`` of every family in tiles.
 
-    Adds ``tile``; a row comes once for each tile it belongs to.
+    Adds ``tile`` and ``block``; a row comes once for each tile it belongs to,
+    and ``home`` is true in the one where pairs within its block count.
     """
     blocks = members.groupBy("family").agg(
         F.ceil(F.sum("weight") / F.lit(block_weight)).cast("int").alias("blocks"), F.count(F.lit(1)).alias("size")
@@ -43,7 +44,8 @@ def tiles(members: DataFrame, block_weight: int) -> DataFrame:
     return (
         placed.withColumn("partner", F.explode(partners))
         .withColumn("tile", F.xxhash64("family", F.least("block", "partner"), F.greatest("block", "partner")))
-        .drop("partner", "block", "blocks", "size")
+        .withColumn("home", F.col("partner") == F.pmod(F.col("block") + 1, F.col("blocks")))
+        .drop("partner", "blocks", "size")
     )
 
 

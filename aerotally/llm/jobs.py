@@ -5,10 +5,10 @@ Every job takes ``(spark, tables_dir)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotally.llm import bpe, ngram_join, packing
+from aerotally.llm import bpe, ngram_join, packing, personal_data, vector_links
 from aerotally.llm.vocabulary import vocabulary_file
 
 
@@ -36,3 +36,27 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors linked at a cosine of 0.95 or more, with their groups."""
+    return vector_links.near_vectors(_read(spark, tables_dir, "embeddings"), cosine=0.95)
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of every document: counts by kind, and the places as text."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal_data.with_spans(docs, personal_data.train_span_model(docs))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("_strict", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.withColumn("_strict", F.filter("spans", lambda s: s["strict"])).select(
+        "doc_id",
+        *map(count, personal_data.KINDS),
+        F.sha2(joined("_strict"), 256).alias("base_sha256"),
+        joined("spans").alias("spans"),
+    )

@@ -8,9 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotally.llm import bpe, ngram_join, packing, personal_data, vector_links
+from aerotally.llm import bpe, licenses, line_dedup, ngram_join, packing, personal_data, quality, url_filter, vector_links
 from aerotally.llm.vocabulary import vocabulary_file
 
+# Which web addresses a crawl may use; the longest fitting rule holds.
+URL_RULES = (
+    url_filter.Rule("com", "/", "allow"),
+    url_filter.Rule("example.com", "/en/", "block"),
+    url_filter.Rule("www.example.com", "/en/", "allow"),
+    url_filter.Rule("net", "/es/", "block"),
+    url_filter.Rule("net", "/fr/", "block"),
+)
+
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -60,3 +69,29 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(joined("_strict"), 256).alias("base_sha256"),
         joined("spans").alias("spans"),
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; a fifth of the ids is held out from training."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality.train_quality(docs, _read(spark, tables_dir, "labels").where(~held_out))
+    return quality.with_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages may be used, judged by their address alone."""
+    pages = _read(spark, tables_dir, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES, url_filter.train_url_model()).drop("url")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the passages that another one has already."""
+    return line_dedup.remove_repeated_lines(_read(spark, tables_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in all documents, with their places."""
+    return licenses.find_licenses(_read(spark, tables_dir, "documents"))

@@ -2,12 +2,11 @@
 
 A text is cut where a hash rolling over the hashes of two neighbouring lines
 falls on one value in four, and around every long line.  The cuts depend only
-on the lines at hand, so a passage is cut alike wherever it stands.  Chunks
-that occur more than once are compared byte for byte; the first occurrence
-stays and the others are removed.
+on the lines at hand, so a passage is cut alike wherever it stands.  Of chunks
+that occur more than once the first stays and the others are removed.
 
-Two rounds keep the work small: hashes alone show which chunks repeat at all,
-and only those are moved as text.
+Chunks are compared by the SHA-256 digest of their bytes, which stands for the
+bytes themselves, so that finding repeats moves no text.
 """
 
 from __future__ import annotations
@@ -58,16 +57,15 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     placed = (
         texts.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(_chunks(F.col("text"))).alias("place", "chunk"))
         .where(_words(F.col("chunk")) >= LEAST_WORDS)
-        .select(F.struct("doc_id", "version", "place").alias("at"), F.xxhash64("chunk").alias("hash"), "chunk")
+        .select(F.struct("doc_id", "version", "place").alias("at"), F.unhex(F.sha2("chunk", 256)).alias("digest"))
     )
     repeated = stored(
-        placed.groupBy("hash").agg(F.min("at").alias("low"), F.max("at").alias("high")).where("low < high").select("hash"),
+        placed.groupBy("digest").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+        .where("first < last").drop("last"),
         "repeated-chunks",
     )
-    suspects = stored(placed.join(repeated, "hash"), "chunk-texts")
-    first = stored(suspects.groupBy("hash", "chunk").agg(F.min("at").alias("first")), "first-chunks")
     removed = (
-        suspects.join(first, ["hash", "chunk"]).where("at > first")
+        placed.join(repeated, "digest").where("at > first")
         .groupBy(F.col("at.doc_id").alias("_id"), F.col("at.version").alias("_version"))
         .agg(F.collect_set("at.place").alias("_removed"))
     )

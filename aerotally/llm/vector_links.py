@@ -2,8 +2,8 @@
 
 Each pass hashes a vector to the signs of 64 random projections and sorts all
 vectors by these bits: similar vectors agree in their first bits and come to
-lie close together.  Neighbours within a short window whose bits nearly agree
-become candidates.  A pass moves ids and bits only, never vectors.
+lie close together.  Neighbours within a short window become candidates if
+their bits, with those of two more passes, nearly agree.  A pass moves ids and bits only, never vectors.
 
 Candidates of all passes join vectors into families.  Inside a family every
 two vectors are compared exactly, block by block, so a dense cluster larger
@@ -23,9 +23,10 @@ from aerotally.llm.families import Links, runs, stored, tiles
 from aerotally.operators.graph import connected_components
 
 WINDOW = 16
-# Bits of 64 in which a candidate pair may differ; at a cosine of 0.95 they
-# differ in 6.5 on average and in more than 18 about once in 50,000 passes.
-DIFFERING_BITS = 18
+# Bits of 192 in which a candidate pair may differ.  At a cosine of 0.95 they
+# differ in 19 on average and in more than 38 about once in 100,000 times; at a
+# cosine of 0.5, in 64 on average.
+DIFFERING_BITS = 38
 BLOCK_ROWS = 1000
 
 
@@ -64,16 +65,18 @@ def _hashed(vectors: DataFrame, passes: int) -> DataFrame:
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Candidate pairs among rows sorted by pass, dimension and bits."""
-    held = np.empty((0, 3), dtype=np.int64)
+    names = ("run", "vec_id", "word", "second", "third")
+    held = np.empty((0, len(names)), dtype=np.int64)
     for batch in batches:
-        new = np.column_stack([batch.column(k).to_numpy(zero_copy_only=False) for k in ("run", "word", "vec_id")])
+        new = np.column_stack([batch.column(k).to_numpy(zero_copy_only=False) for k in names])
         rows = np.concatenate([held, new.astype(np.int64)])
         pairs = []
         for lag in range(1, min(WINDOW, len(rows) - 1) + 1):
             late, early = rows[lag:], rows[:-lag]
-            near = np.bitwise_count((late[:, 1] ^ early[:, 1]).view(np.uint64)) <= DIFFERING_BITS
+            differing = np.bitwise_count((late[:, 2:] ^ early[:, 2:]).view(np.uint64)).sum(1, dtype=np.int64)
+            near = differing <= DIFFERING_BITS
             near &= (late[:, 0] == early[:, 0]) & (np.arange(lag, len(rows)) >= len(held))
-            pairs.append(np.column_stack([late[near, 2], early[near, 2]]))
+            pairs.append(np.column_stack([late[near, 1], early[near, 1]]))
         held = rows[-WINDOW:]
         if pairs:
             found = np.concatenate(pairs)
@@ -126,8 +129,11 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, passes: int = 16) ->
         "vectors",
     )
     words = distinct.select(
-        F.col("id").alias("vec_id"), F.size("embedding").alias("dimension"), F.posexplode("bits").alias("pass", "word")
-    ).select("vec_id", "word", (F.col("dimension").cast("long") * passes + F.col("pass")).alias("run"))
+        F.col("id").alias("vec_id"), F.size("embedding").alias("dimension"), "bits", F.posexplode("bits").alias("pass", "word")
+    ).select(
+        "vec_id", "word", *(F.get("bits", (F.col("pass") + k) % passes).alias(n) for k, n in ((1, "second"), (2, "third"))),
+        (F.col("dimension").cast("long") * passes + F.col("pass")).alias("run"),
+    )
     candidates = (
         words.repartitionByRange("run", "word", "vec_id").sortWithinPartitions("run", "word", "vec_id")
         .mapInArrow(_neighbours, "a long, b long")

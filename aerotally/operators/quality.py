@@ -20,7 +20,7 @@ MISSING_REASONS = (
 )
 
 # A country code: exactly two capital letters A to Z.
-COUNTRY_CODE_PATTERN = "^[A-Z]{2}$"
+COUNTRY_CODE_PATTERN = r"^[A-Z]{2}\z"
 
 
 def duplicate_boardings(flights: DataFrame) -> DataFrame:

@@ -23,22 +23,24 @@ from aerotally.sources.csv_lines import load_flight_lines, load_passenger_lines
 
 
 def _qualified(spark: SparkSession, path: str) -> str:
+    """``path`` without scheme and host, with special characters encoded as Spark does."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(jpath).toString().rstrip("/")
+    return fs.makeQualified(jpath).toUri().getRawPath().rstrip("/")
 
 
 def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` as ``fileName`` (path below ``root``),
-    ``lineNo`` (from 1) and ``line``."""
+    ``lineNo`` (from 1) and ``line``.  A file that Spark reports outside
+    ``root`` raises an error."""
     prefix = _qualified(spark, root) + "/"
     raw = (
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", True)
         .text(root)
         .select(
-            F.col("_metadata.file_path").alias("path"),
+            F.regexp_extract("_metadata.file_path", "^[^:/]+:(?://[^/]*)?(/.*)$", 1).alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("pos"),
             F.col("value").alias("line"),
@@ -52,9 +54,10 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
         "path", "block", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
     )
     numbered = join_checked(raw, splits, ["path", "block"])
+    below = F.substring("path", len(prefix) + 1, 1 << 20)
     return numbered.select(
-        F.when(F.col("path").startswith(prefix), F.expr(f"substring(path, {len(prefix) + 1})"))
-        .otherwise(F.col("path"))
+        F.when(F.col("path").startswith(prefix), F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))))
+        .otherwise(F.raise_error(F.concat(F.lit("file outside the folder: "), "path")))
         .alias("fileName"),
         (F.col("offset") + F.col("pos") - F.col("first") + 1).alias("lineNo"),
         "line",

@@ -54,3 +54,43 @@ def test_files_load_like_line_table(spark, scratch):
         ("passengers/p.csv", 2, "7", "Ana, María", "Núñez"),
         ("passengers/p.csv", 3, "8", None, "x"),
     ]
+
+
+def test_names_with_special_characters(spark, tmp_path):
+    """Spaces, signs and accents in folder and file names, all made up."""
+    from aerotally.sources.csv_files import read_text_lines
+
+    names = ["flightData/a b.csv", "flightData/c+d%20é.csv"]
+    root = tmp_path / "my data+é"
+    for name in names:
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text("x\ny\n")
+    got = read_text_lines(spark, str(root)).collect()
+    assert sorted((r.fileName, r.lineNo) for r in got) == [(n, k) for n in sorted(names) for k in (1, 2)]
+
+
+def test_very_long_quoted_field(spark):
+    from pyspark.sql import functions as F
+
+    from aerotally.functions.csvfields import parse_fields
+
+    text = "a,b" * 300_000
+    row = spark.createDataFrame([(f'"{text}",1',)], "line string").select(parse_fields(F.col("line")).alias("f")).first()
+    assert row.f == [text, "1"]
+
+
+def test_report_is_replaced_after_a_stopped_write(spark, tmp_path):
+    from aerotally.plans.reports import write_csv_file
+
+    left = tmp_path / "report" / "_temporary" / "0"
+    left.mkdir(parents=True)
+    (left / "part-0.csv").write_text("half")
+    write_csv_file(spark.range(1), str(tmp_path / "report"), ["n"])
+    assert not left.exists() and len(list((tmp_path / "report").glob("part-*.csv"))) == 1
+
+
+def test_country_code_before_a_line_end_is_listed(spark):
+    from aerotally.operators.quality import country_code_audit
+
+    rows = spark.createDataFrame([("1", "1", "UK\n", "FR", None)], "passengerId string, flightId string, from string, to string, date date")
+    assert [r.value for r in country_code_audit(rows).collect()] == ["UK\n"]

@@ -32,7 +32,7 @@ from aerotally.llm.families import Links, runs, stored, tiles
 from aerotally.llm.shingles import WordHasher, mix, shingle_set, text_bytes
 from aerotally.operators.graph import connected_components
 
-MAX_RANGES = 80
+MAX_RANGES = 48
 # Shingles of one block of a family; a task holds two blocks.
 BLOCK_SHINGLES = 300_000
 
@@ -42,7 +42,7 @@ class RangeKeys:
 
     def __init__(self, percent: int) -> None:
         self.percent = percent
-        self.depth = max(1, round(math.log(0.33) / math.log(percent / 100))) if percent < 100 else 1
+        self.depth = max(1, round(math.log(0.5) / math.log(percent / 100))) if percent < 100 else 1
         self.sizes = [1]
         self.bounds: dict[int, np.ndarray] = {}
 

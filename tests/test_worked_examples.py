@@ -15,86 +15,67 @@ D = dt.date
 JAN = ("2023-01-01", "2023-01-31")
 
 
-def test_flights_per_month_counts_boardings(spark):
+def test_flights_per_month_counts_boardings_of_all_years(spark):
     f = flights_df(
         spark,
-        "1,1001,A,B,2023-01-15 2,1002,B,C,2023-01-20 3,1003,C,D,2023-02-10 "
-        "4,1004,D,E,2023-03-25 5,1005,E,F,2023-03-30 6,1006,F,G,2023-03-31",
+        "ada,N10,DE,IT,2021-07-04 bo,N10,DE,IT,2021-07-04 ada,N11,IT,DE,2021-12-24 cy,N12,DE,SE,2022-07-30",
     )
     out = traffic.flights_per_month(f)
     assert out.columns == ["Month", "numberOfFlights"]
     assert dict(out.dtypes) == {"Month": "int", "numberOfFlights": "bigint"}
-    assert rows(out) == [(1, 2), (2, 1), (3, 3)]
+    assert rows(out) == [(7, 3), (12, 1)]
 
 
-def test_frequent_flyers(spark):
-    f = flights_df(
-        spark,
-        "1,F001,A,B,2023-01-01 2,F002,B,C,2023-01-02 1,F003,C,D,2023-01-03 "
-        "3,F004,D,E,2023-01-04 1,F005,E,F,2023-01-05",
-    )
-    p = passengers_df(spark, "1,John,Doe 2,Jane,Doe 3,Sam,Smith")
+def test_frequent_flyers_most_boardings_first_then_by_id(spark):
+    boardings = {"max": 2, "lee": 4, "kim": 2}
+    f = flights_df(spark, " ".join(f"{p},{p}{k},NO,SE,2020-04-{k + 1:02}" for p, n in boardings.items() for k in range(n)))
+    p = passengers_df(spark, "kim,Kim,Ode lee,Lee,Fay max,Max,Ito")
     out = traffic.frequent_flyers(f, p)
     assert out.columns == ["passengerId", "numberOfFlights", "firstName", "lastName"]
-    assert rows(out) == [("1", 3, "John", "Doe"), ("2", 1, "Jane", "Doe"), ("3", 1, "Sam", "Smith")]
+    assert rows(out) == [("lee", 4, "Lee", "Fay"), ("kim", 2, "Kim", "Ode"), ("max", 2, "Max", "Ito")]
 
 
-LONG_RUNS = (
-    "1,F001,US,UK,2023-01-01 1,F002,UK,FR,2023-01-02 1,F003,FR,US,2023-01-03 1,F004,US,CN,2023-01-04 "
-    "2,F005,CN,DE,2023-01-05 2,F006,DE,UK,2023-01-06 2,F007,UK,US,2023-01-07 2,F008,US,CN,2023-01-08 "
-    "3,F009,CN,US,2023-01-09 3,F010,US,UK,2023-01-10 3,F011,UK,CN,2023-01-11 3,F012,CN,DE,2023-01-12 "
-    "3,F013,DE,US,2023-01-13 3,F014,US,FR,2023-01-14 3,F015,FR,UK,2023-01-15"
-)
+def itinerary_of(passenger: str, *countries: str) -> str:
+    """One leg a day through the countries."""
+    legs = zip(countries, countries[1:])
+    return " ".join(f"{passenger},{passenger}{k},{a},{b},2024-03-{k + 1:02}" for k, (a, b) in enumerate(legs))
 
 
 def test_longest_run_outside(spark):
-    out = itinerary.longest_run_outside(flights_df(spark, LONG_RUNS))
+    trips = [
+        itinerary_of("away", "NO", "SE", "FI", "EE", "LV", "LT"),
+        itinerary_of("loop", "UK", "IE", "UK", "ES", "PT", "UK", "IE"),
+        itinerary_of("home", "IE", "UK"),
+    ]
+    out = itinerary.longest_run_outside(flights_df(spark, " ".join(trips)))
     assert dict(out.dtypes) == {"passengerId": "string", "longestRun": "int"}
-    assert rows(out) == [("3", 4), ("1", 3), ("2", 2)]
+    assert rows(out) == [("away", 5), ("loop", 2), ("home", 0)]
 
 
-PAIRS_R4 = (
-    "1,A,X,Y,2023-01-01 2,A,X,Y,2023-01-01 1,B,Y,Z,2023-01-02 2,B,Y,Z,2023-01-02 "
-    "1,C,Z,X,2023-01-03 2,C,Z,X,2023-01-03 1,D,X,Z,2023-01-04 2,D,X,Z,2023-01-04 3,A,X,Y,2023-01-01"
-)
+def crews(*flights: str) -> str:
+    """One flight a day, each given as its passengers' letters."""
+    return " ".join(f"{p},G{k},AT,CH,2024-05-{k + 1:02}" for k, crew in enumerate(flights) for p in crew)
 
 
 def test_flown_together_more_than_three(spark):
-    out = cotravel.flown_together(flights_df(spark, PAIRS_R4))
+    out = cotravel.flown_together(flights_df(spark, crews("abc", "abc", "abc", "ab", "ab")))
     assert out.columns == ["passenger1Id", "passenger2Id", "numberOfFlightsTogether"]
-    assert rows(out) == [("1", "2", 4)]
+    assert rows(out) == [("a", "b", 5)]
 
 
 def test_flown_together_exactly_three_is_not_kept(spark):
-    text = " ".join(x for x in PAIRS_R4.split() if ",D," not in x)
-    assert rows(cotravel.flown_together(flights_df(spark, text))) == []
-
-
-def test_flown_together_no_pair_reaches_four(spark):
-    f = flights_df(
-        spark,
-        "1,A,X,Y,2023-01-01 2,A,X,Y,2023-01-01 1,B,Y,Z,2023-01-02 2,B,Y,Z,2023-01-02 "
-        "1,C,Z,X,2023-01-03 3,C,Z,X,2023-01-03 1,D,X,Z,2023-01-04 3,D,X,Z,2023-01-04 "
-        "2,E,Z,Y,2023-01-05 3,E,Z,Y,2023-01-05",
-    )
-    assert rows(cotravel.flown_together(f)) == []
+    assert rows(cotravel.flown_together(flights_df(spark, crews("xyz", "zyx", "yxz", "x", "y")))) == []
 
 
 def test_flown_together_empty_input(spark):
     assert rows(cotravel.flown_together(flights_df(spark, ""))) == []
 
 
-def test_flown_together_between_labels_range(spark):
-    f = flights_df(
-        spark,
-        "P1,F1,USA,UK,2023-01-01 P2,F1,USA,UK,2023-01-01 P1,F2,UK,Germany,2023-02-15 "
-        "P2,F2,UK,Germany,2023-02-15 P1,F3,Germany,Canada,2023-02-10 P2,F3,Germany,Canada,2023-02-10 "
-        "P1,F4,Canada,France,2023-02-20 P2,F4,Canada,France,2023-02-20 P3,F5,France,UK,2023-03-05 "
-        "P4,F6,UK,USA,2023-03-10",
-    )
-    out = cotravel.flown_together_between(f, 3, "2023-01-01", "2023-03-01")
+def test_flown_together_between_includes_both_ends_and_labels_them(spark):
+    f = flights_df(spark, crews("ef", "efg", "f", "ef", "eg", "ef"))
+    out = cotravel.flown_together_between(f, 3, "2024-05-01", "2024-05-04")
     assert dict(out.dtypes)["From"] == "date"
-    assert rows(out) == [("P1", "P2", 4, D(2023, 1, 1), D(2023, 3, 1))]
+    assert rows(out) == [("e", "f", 3, D(2024, 5, 1), D(2024, 5, 4))]
 
 
 def test_null_dates_and_years(spark):

@@ -6,7 +6,8 @@ threshold.  The join finds every link without comparing all texts:
 1. Texts with equal sets are joined by a digest, and one stands for all.
 2. The hash order is cut into more ranges than a linked pair can have
    differences, so at least one range holds the same shingles in both texts.
-   Texts that agree in a range form loose families.
+   Among texts that agree in a range, those whose min-hash bits nearly agree
+   form loose families; a shared passage alone doesn't join two texts.
 3. Inside a family the sets, rarest shingle first, are stored in a prefix
    tree.  Each set walks the tree once: sets with a common beginning share its
    overlap, and a subtree is left as soon as the remaining lengths cannot
@@ -14,7 +15,7 @@ threshold.  The join finds every link without comparing all texts:
 
 Long sets use ``MAX_RANGES`` ranges and only the first shingles of each; a
 link at the threshold is then missed with a probability below 1e-13, less than
-the 64-bit hashes themselves may err.
+the 64-bit hashes themselves may err.  The same bound holds for the bits.
 """
 
 from __future__ import annotations
@@ -35,6 +36,11 @@ from aerotally.operators.graph import connected_components
 MAX_RANGES = 48
 # Shingles of one block of a family; a task holds two blocks.
 BLOCK_SHINGLES = 300_000
+# Texts of one block that agree in a range.
+BLOCK_TEXTS = 8192
+
+# One odd factor per min-hash; each gives one bit of a text's sketch.
+_FACTORS = np.random.Generator(np.random.PCG64(512)).integers(0, 2**32, 512, dtype=np.uint32) | np.uint32(1)
 
 
 class RangeKeys:
@@ -94,6 +100,48 @@ def set_digest(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit of each of 512 min-hashes of a set.
+
+    Two sets of similarity J differ in a bit with probability (1 - J) / 2.
+    """
+    short = (shingles >> np.uint64(32)).astype(np.uint32)
+    least = np.full(len(_FACTORS), 2**32 - 1, dtype=np.uint32)
+    for start in range(0, len(short), 256):
+        np.minimum(least, (short[start : start + 256, None] * _FACTORS).min(0), out=least)
+    return np.packbits((least >> np.uint32(4)) & np.uint32(1))
+
+
+def most_differing_bits(percent: int) -> int:
+    """Sketch bits in which linked sets differ at most, but for one in 1e13."""
+    n, p = len(_FACTORS), (100 - percent) / 200
+    bits = math.ceil(n * p)
+    while bits < n // 2:
+        q = bits / n
+        if p == 0 or n * (q * math.log(q / p) + (1 - q) * math.log((1 - q) / (1 - p))) > 13 * math.log(10):
+            break
+        bits += 1
+    return bits
+
+
+def near_sketches(bits: np.ndarray, differing: int, spare: int = 40) -> Links:
+    """Groups that hold every two rows differing in at most ``differing`` bits.
+
+    A row is compared with all others and joined to those within ``differing +
+    spare`` bits.  Rows within ``spare`` bits of it need no turn of their own:
+    whatever is near them has been joined already.  A large group of near
+    copies so takes a few comparisons per row.
+    """
+    links, waiting = Links(len(bits)), np.ones(len(bits), dtype=bool)
+    for i in range(len(bits)):
+        if waiting[i]:
+            apart = np.bitwise_count(bits ^ bits[i]).sum(1, dtype=np.int64)
+            waiting[apart <= spare] = False
+            for j in np.flatnonzero(apart <= differing + spare).tolist():
+                links.join(i, j)
+    return links
+
+
 class PrefixTree:
     """Sets of ranks stored by their beginnings, a fixed number of ranks a node."""
 
@@ -173,25 +221,42 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, keys_of = WordHasher(), RangeKeys(percent)
         for batch in batches:
-            sizes, digests, keys = [], [], []
+            sizes, digests, sketches, keys = [], [], [], []
             for raw in text_bytes(batch.column("text")):
                 shingles = shingle_set(hasher(raw), words)
                 sizes.append(len(shingles))
                 digests.append(set_digest(shingles))
+                sketches.append(sketch(shingles).tobytes())
                 keys.append(keys_of(shingles).view(np.int64))
             offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = np.concatenate(keys) if keys else np.empty(0, dtype=np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
-                names=["doc_id", "n_shingles", "digest", "keys"],
+                 pa.array(sketches, pa.binary()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
+                names=["doc_id", "n_shingles", "digest", "sketch", "keys"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, digest binary, keys array<long>"
+        sign, "doc_id long, n_shingles long, digest binary, sketch binary, keys array<long>"
     )
 
 
+def _loose_links(placed: DataFrame, percent: int) -> DataFrame:
+    differing = most_differing_bits(percent)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in runs(batches, "tile"):
+            ids = tile["id"].to_numpy()
+            bits = np.frombuffer(b"".join(tile["sketch"].to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
+            links = near_sketches(bits, differing)
+            roots = np.array([links.root(i) for i in range(len(ids))])
+            joined = np.flatnonzero(roots != np.arange(len(ids)))
+            if len(joined):
+                yield pa.RecordBatch.from_arrays([pa.array(ids[joined]), pa.array(ids[roots[joined]])], names=["a", "b"])
+
+    return placed.mapInArrow(compare, "a long, b long")
+
+
 def _tile_links(placed: DataFrame, words: int, percent: int) -> DataFrame:
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -235,14 +300,15 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
 
     # One text of every distinct set goes on.
     first = usable.join(leaders, (usable.digest == leaders.digest) & (usable.doc_id == leaders.leader), "left_semi")
-    cells = first.select("doc_id", F.explode("keys").alias("key"))
-    lowest = (
-        cells.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    )
-    loose = cells.join(lowest.select("key", "low"), "key").where("doc_id > low").select(
-        F.col("doc_id").alias("a"), F.col("low").alias("b")
+    cells = first.select(F.col("doc_id").alias("id"), F.explode("keys").alias("family"), F.lit(1).alias("weight"))
+    agreeing = (
+        tiles(cells, BLOCK_TEXTS)
+        .select("tile", "id")
+        .join(first.select(F.col("doc_id").alias("id"), "sketch"), "id")
+        .repartition("tile")
+        .sortWithinPartitions("tile")
     )
-    families = connected_components(loose)
+    families = connected_components(_loose_links(agreeing, percent))
 
     members = (
         families.select(F.col("node").alias("id"), F.col("component").alias("family"))

@@ -76,6 +76,32 @@ def test_linked_sets_share_a_range_key():
                 assert np.intersect1d(keys(a), keys(b)).size
 
 
+def test_sketches_of_linked_sets_nearly_agree():
+    rng = np.random.default_rng(3)
+    for percent in (80, 90):
+        limit = ngram_join.most_differing_bits(percent)
+        for size in [10, 40, 300, 3000] * 20:
+            a = rng.integers(0, 2**64, size, dtype=np.uint64)
+            b, other = a[: size * percent // 100], rng.integers(0, 2**64, size, dtype=np.uint64)
+            bits = np.array([ngram_join.sketch(x).view(np.uint64) for x in (a, b, other)])
+            apart = np.bitwise_count(bits[1:] ^ bits[0]).sum(1)
+            assert apart[0] <= limit < apart[1] - 40
+
+
+def test_near_sketches_groups_every_near_pair():
+    rng = np.random.default_rng(5)
+    centres = rng.integers(0, 2**64, (6, 8), dtype=np.uint64)
+    rows = centres[rng.integers(0, 6, 200)]
+    for row in rows:
+        for bit in rng.integers(0, 512, rng.integers(0, 60)):
+            row[bit // 64] ^= np.uint64(1) << np.uint64(bit % 64)
+    links = ngram_join.near_sketches(rows, 80)
+    apart = np.bitwise_count(rows[:, None] ^ rows[None]).sum(2)
+    for i, j in zip(*np.nonzero(apart <= 80)):
+        assert links.root(int(i)) == links.root(int(j))
+    assert len({links.root(i) for i in range(200)}) == 6
+
+
 def test_words_longer_than_a_piece():
     hasher = WordHasher()
     text = ("a" * 1_500_000 + " b " + "c" * 10).encode()

@@ -36,8 +36,8 @@ from aerotally.operators.graph import connected_components
 MAX_RANGES = 48
 # Shingles of one block of a family; a task holds two blocks.
 BLOCK_SHINGLES = 300_000
-# Texts of one block that agree in a range.
-BLOCK_TEXTS = 8192
+# Texts of one block that agree in a range; their sketches take 2 MB.
+BLOCK_TEXTS = 32_768
 
 # One odd factor per min-hash; each gives one bit of a text's sketch.
 _FACTORS = np.random.Generator(np.random.PCG64(512)).integers(0, 2**32, 512, dtype=np.uint32) | np.uint32(1)
@@ -306,7 +306,7 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
         .select("tile", "id")
         .join(first.select(F.col("doc_id").alias("id"), "sketch"), "id")
         .repartition("tile")
-        .sortWithinPartitions("tile")
+        .sortWithinPartitions("tile", "id")  # each group's root is then its smallest id, mostly the same in all tiles
     )
     families = connected_components(_loose_links(agreeing, percent))
 

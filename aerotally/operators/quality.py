@@ -63,7 +63,8 @@ def flyers_without_passenger(flights: DataFrame, passengers: DataFrame) -> DataF
 
 def idle_passengers(passengers: DataFrame, flights: DataFrame) -> DataFrame:
     """Passenger rows (non-null ID) of people who never appear in the boardings."""
-    flyers = flights.select("passengerId").where(F.col("passengerId").isNotNull())
+    # Combined before the shuffle, so a passenger with very many rows sends one per task.
+    flyers = flights.select("passengerId").where(F.col("passengerId").isNotNull()).distinct()
     return (
         passengers.where(F.col("passengerId").isNotNull())
         .join(flyers, "passengerId", "left_anti")

@@ -42,8 +42,13 @@ def _not_null(cols) -> F.Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
 
 
-def weighted_manifest(flights: DataFrame, keys=("flightId",)) -> DataFrame:
-    """One row per (flight key, passenger) with ``m``, its number of rows.
+def _multiplicity(weight: str | None) -> F.Column:
+    return (F.sum(weight) if weight else F.count(F.lit(1))).alias("m")
+
+
+def weighted_manifest(flights: DataFrame, keys=("flightId",), weight: str | None = None) -> DataFrame:
+    """One row per (flight key, passenger) with ``m``, its number of rows, or
+    the sum of their ``weight`` column when one is named.
 
     Rows with a null key part or null passenger make no pairs and are left out.
     """
@@ -51,7 +56,7 @@ def weighted_manifest(flights: DataFrame, keys=("flightId",)) -> DataFrame:
     return (
         flights.where(_not_null(keys + ["passengerId"]))
         .groupBy(*keys, "passengerId")
-        .agg(F.count(F.lit(1)).alias("m"))
+        .agg(_multiplicity(weight))
     )
 
 
@@ -76,6 +81,7 @@ def pair_rows(
     block_size: int = DEFAULT_BLOCK_SIZE,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     sizes: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Canonical passenger pairs per flight key.
 
@@ -85,10 +91,11 @@ def pair_rows(
     finding them costs one count per flight key.  ``sizes`` may give that
     count on coarser or earlier data -- any columns among ``keys`` and a
     ``k`` no smaller than the rows of each group -- so a caller that
-    filtered or expanded its rows need not compute them twice.
+    filtered or expanded its rows need not compute them twice.  ``weight``
+    names a column that counts each row more than once, or takes it back.
     """
     keys = list(keys)
-    manifest = weighted_manifest(flights, keys)
+    manifest = weighted_manifest(flights, keys, weight)
     if sizes is None:
         sizes = flight_sizes(flights, keys)
     size_keys = [c for c in sizes.columns if c in keys]
@@ -106,10 +113,10 @@ def pair_rows(
         # once; the weights and both sides of the self-join then share it.
         local = (
             flights.where(_not_null(keys + ["passengerId"]))
-            .select(*keys, "passengerId")
+            .select(*keys, "passengerId", *([weight] if weight else []))
             .repartition(parts, *keys)
             .groupBy(*keys, "passengerId")
-            .agg(F.count(F.lit(1)).alias("m"))
+            .agg(_multiplicity(weight))
         )
         left = local.select(*keys, F.col("passengerId").alias("passenger1Id"), F.col("m").alias("m1"))
         right = local.select(*keys, F.col("passengerId").alias("passenger2Id"), F.col("m").alias("m2"))

@@ -96,21 +96,21 @@ def boardings_per_passenger(flights: DataFrame) -> DataFrame:
     )
 
 
-def frequent_flyers(flights: DataFrame, passengers: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` named passengers with the most boardings.
-
-    Counts are taken before the join, and the join comes before the cut: a
-    flyer without a passenger row takes no place, and an ID with two
-    passenger rows takes two.  Ties break on ID, first and last name, as
-    text.  ``orderBy().limit()`` is planned as a per-partition top-k merged
-    in one task, so only ``k`` rows per partition travel.
+def top_named_flyers(counts: DataFrame, passengers: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` named passengers with the greatest ``numberOfFlights`` of
+    ``counts``, one row per passenger.
+
+    The join comes before the cut: a flyer without a passenger row takes no
+    place, and an ID with two passenger rows takes two.  Ties break on ID,
+    first and last name, as text.  ``orderBy().limit()`` is planned as a
+    per-partition top-k merged in one task, so only ``k`` rows per partition
+    travel.
     """
     names = passengers.where(F.col("passengerId").isNotNull()).select(
         "passengerId", "firstName", "lastName"
     )
     return (
-        boardings_per_passenger(flights)
-        .join(names, "passengerId", "inner")
+        counts.join(names, "passengerId", "inner")
         .select("passengerId", "numberOfFlights", "firstName", "lastName")
         .orderBy(
             F.desc("numberOfFlights"),
@@ -122,6 +122,12 @@ def frequent_flyers(flights: DataFrame, passengers: DataFrame, k: int = 100) ->
     )
 
 
+def frequent_flyers(flights: DataFrame, passengers: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` named passengers with the most boardings, counted before
+    names are joined."""
+    return top_named_flyers(boardings_per_passenger(flights), passengers, k)
+
+
 def frequent_flyers_between(
     flights: DataFrame,
     passengers: DataFrame,

@@ -392,13 +392,13 @@ def stream_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
 def stream_late_boardings(spark: SparkSession, root: str) -> DataFrame:
     """Feed events received more than three days after their flight day."""
     work = _work(spark, "feed-late")
-    late = os.path.join(work, "late")
+    table, late = os.path.join(work, "boardings"), os.path.join(work, "late")
     feed.run_to_end(
         feed.read_feed_stream(spark, _feed_source(root)),
         os.path.join(work, "checkpoint"),
-        sink=feed.FeedIngest(os.path.join(work, "boardings"), late_path=late),
+        sink=feed.FeedIngest(table, late_path=late),
     )
-    return feed.late_events(spark, late)
+    return feed.late_events(spark, late, table)
 
 
 def stream_longest_run_outside(spark: SparkSession, root: str) -> DataFrame:
@@ -428,15 +428,13 @@ def stream_flights_per_month(spark: SparkSession, root: str) -> DataFrame:
 def stream_frequent_flyers(spark: SparkSession, root: str) -> DataFrame:
     """The 100 most frequent named flyers, kept current from the feed."""
     work = _work(spark, "feed-top")
-    top = os.path.join(work, "top")
+    counts = os.path.join(work, "counts")
     feed.run_to_end(
         feed.read_feed_stream(spark, _feed_source(root)),
         os.path.join(work, "checkpoint"),
-        sink=feed.FeedIngest(
-            os.path.join(work, "boardings"), consumers=[feed.TopFlyers(read_passengers(spark, root), top)]
-        ),
+        sink=feed.FeedIngest(os.path.join(work, "boardings"), consumers=[feed.FlyerCounts(counts)]),
     )
-    return feed.current_top_flyers(spark, top)
+    return feed.current_top_flyers(spark, counts, read_passengers(spark, root))
 
 
 def stream_flown_together(spark: SparkSession, root: str) -> DataFrame:

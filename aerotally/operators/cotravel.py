@@ -283,6 +283,22 @@ def pair_shared_span(
     )
 
 
+def companions_between(
+    flights: DataFrame, min_flights: int, start: DateLike, end: DateLike, block_size: int = DEFAULT_BLOCK_SIZE
+) -> DataFrame:
+    """Each passenger's companions of at least ``min_flights`` distinct shared
+    flights in a date range: every pair of ``flown_together_between``, seen
+    from both sides."""
+    first, second = F.col("passenger1Id"), F.col("passenger2Id")
+    sides = F.array(
+        F.struct(first.alias("passengerId"), second.alias("companionId")),
+        F.struct(second.alias("passengerId"), first.alias("companionId")),
+    )
+    return flown_together_between(flights, min_flights, start, end, block_size).select(
+        F.inline(sides), "numberOfFlightsTogether"
+    )
+
+
 def flight_manifests(flights: DataFrame) -> DataFrame:
     """Per (flight ID, date), null parts included, the passenger IDs on board
     sorted as text, repeats kept."""
@@ -487,6 +503,13 @@ FROM f a JOIN f b ON a.flightId = b.flightId AND a."date" = b."date"
 GROUP BY 1, 2 HAVING count(DISTINCT a.flightId) >= {min_flights}
 """
 
+COMPANIONS_BETWEEN_SQL = f"""
+WITH pairs AS ({FLOWN_TOGETHER_BETWEEN_SQL})
+SELECT passenger1Id AS passengerId, passenger2Id AS companionId, numberOfFlightsTogether FROM pairs
+UNION ALL
+SELECT passenger2Id, passenger1Id, numberOfFlightsTogether FROM pairs
+"""
+
 PAIR_SHARED_SPAN_SQL = """
 WITH f AS (SELECT DISTINCT passengerId, flightId, "date" FROM flight_data
            WHERE "date" IS NOT NULL)

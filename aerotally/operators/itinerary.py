@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerotally.functions.countries import country_as_read
 from aerotally.functions.runs import HOME_COUNTRY, run_summary
 
 _LEG_ORDER = ("date", "flightId", "to", "from")
@@ -87,6 +88,12 @@ def longest_run_outside(flights: DataFrame, country: str = HOME_COUNTRY) -> Data
     return combine_days(day).orderBy(F.desc("longestRun"), F.asc_nulls_first("passengerId"))
 
 
+def normalized_longest_run_outside(flights: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
+    """``longest_run_outside`` with spelling variants of a country read as one,
+    so that "uk", "UK " and "United Kingdom" all end a stretch."""
+    return longest_run_outside(flights.withColumn("to", country_as_read("to")), country)
+
+
 def day_summaries(flights: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
     """Per (passenger, day): whether the day holds an arrival in ``country``,
     the arrivals outside before the first one (``prefix``) and after the

@@ -14,6 +14,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerotally.functions.countries import country_as_read
+
 DateLike = _dt.date | str
 
 
@@ -139,6 +141,35 @@ def frequent_flyers_between(
     return frequent_flyers(flights_between(flights, start, end), passengers, k)
 
 
+def frequent_flyers_per_route(flights: DataFrame, passengers: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` named passengers with the most boardings on each route.
+
+    Countries are read as ``country_as_read`` has them; rows without one of
+    the two are left out.  Names and ties are treated as in
+    ``top_named_flyers``.  The rank limit is applied per partition before the
+    shuffle by route, so a busy route sends few rows.
+    """
+    counts = (
+        flights.where(F.col("passengerId").isNotNull())
+        .select(country_as_read("from").alias("from"), country_as_read("to").alias("to"), "passengerId")
+        .where(F.col("from").isNotNull() & F.col("to").isNotNull())
+        .groupBy("from", "to", "passengerId")
+        .agg(F.count(F.lit(1)).alias("numberOfFlights"))
+    )
+    best_first = Window.partitionBy("from", "to").orderBy(
+        F.desc("numberOfFlights"),
+        F.asc_nulls_first("passengerId"),
+        F.asc_nulls_first("firstName"),
+        F.asc_nulls_first("lastName"),
+    )
+    return (
+        counts.join(passengers.select("passengerId", "firstName", "lastName"), "passengerId")
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= k)
+        .select("from", "to", "rank", "passengerId", "numberOfFlights", "firstName", "lastName")
+    )
+
+
 def top_flyers_per_year(flights: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` passengers with most boardings in each calendar year.
 
@@ -231,6 +262,17 @@ ORDER BY numberOfFlights DESC, c.passengerId NULLS FIRST, firstName NULLS FIRST,
 LIMIT {k}
 """
 
+FREQUENT_FLYERS_PER_ROUTE_SQL = """
+SELECT "from", "to", CAST(row_number() OVER (
+         PARTITION BY "from", "to"
+         ORDER BY n DESC, c.passengerId NULLS FIRST, firstName NULLS FIRST, lastName NULLS FIRST) AS INTEGER) AS rank,
+       c.passengerId, n AS numberOfFlights, firstName, lastName
+FROM (SELECT "from", "to", passengerId, count(*) AS n FROM flight_data
+      WHERE "from" IS NOT NULL AND "to" IS NOT NULL GROUP BY ALL) c
+JOIN passengers p ON c.passengerId = p.passengerId
+QUALIFY rank <= {k}
+"""
+
 TOP_FLYERS_PER_YEAR_SQL = """
 WITH counts AS (
   SELECT CAST(year("date") AS INTEGER) AS "year", passengerId, count(*) AS boardings

@@ -74,6 +74,11 @@ def flights_between(spark: SparkSession, root: str) -> DataFrame:
     return traffic.flights_between(read_flights(spark, root), QUARTER_START, QUARTER_END)
 
 
+def frequent_flyers_per_route(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 named passengers with the most boardings on each route."""
+    return traffic.frequent_flyers_per_route(read_flights(spark, root), read_passengers(spark, root))
+
+
 def frequent_flyers(spark: SparkSession, root: str) -> DataFrame:
     """The 100 named passengers with the most boardings."""
     return traffic.frequent_flyers(read_flights(spark, root), read_passengers(spark, root))
@@ -103,6 +108,11 @@ def approx_flights_per_passenger_quantiles(spark: SparkSession, root: str) -> Da
 
 # --------------------------------------------------------------- itinerary
 
+def normalized_longest_run_outside(spark: SparkSession, root: str) -> DataFrame:
+    """Longest stretch outside the UK, however the UK was spelled."""
+    return itinerary.normalized_longest_run_outside(read_flights(spark, root))
+
+
 def longest_run_outside(spark: SparkSession, root: str) -> DataFrame:
     """Longest stretch of arrivals outside the UK per passenger."""
     return itinerary.longest_run_outside(read_flights(spark, root))
@@ -145,6 +155,11 @@ def flown_together_between(spark: SparkSession, root: str) -> DataFrame:
     return cotravel.flown_together_between(read_flights(spark, root), 3, BETWEEN_START, BETWEEN_END)
 
 
+def companions_between(spark: SparkSession, root: str) -> DataFrame:
+    """Per passenger, the companions of at least 3 distinct flights in 2023."""
+    return cotravel.companions_between(read_flights(spark, root), 3, BETWEEN_START, BETWEEN_END)
+
+
 def flown_together_between_rows(spark: SparkSession, root: str) -> DataFrame:
     """Pairs with at least 3 shared row pairs in 2023."""
     return cotravel.flown_together_between_rows(

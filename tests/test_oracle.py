@@ -8,6 +8,7 @@ import os
 import duckdb
 import pytest
 
+from aerotally.functions.countries import COUNTRIES_AS_READ_SQL
 from aerotally.operators import cotravel, itinerary, quality, traffic
 from aerotally.plans import requests
 from aerotally.sources.tables import read_flights, read_passengers, read_range_requests
@@ -63,6 +64,21 @@ CASES = {
         ),
         True,
     ),
+    "frequent_flyers_per_route": (
+        lambda f, p, r: traffic.frequent_flyers_per_route(f, p, 20),
+        COUNTRIES_AS_READ_SQL.format(query=traffic.FREQUENT_FLYERS_PER_ROUTE_SQL.format(k=20)),
+        False,
+    ),
+    "normalized_longest_run_outside": (
+        lambda f, p, r: itinerary.normalized_longest_run_outside(f),
+        COUNTRIES_AS_READ_SQL.format(query=itinerary.LONGEST_RUN_OUTSIDE_SQL.format(country="UK")),
+        False,
+    ),
+    "companions_between": (
+        lambda f, p, r: cotravel.companions_between(f, 2, YEAR["start"], YEAR["end"]),
+        cotravel.COMPANIONS_BETWEEN_SQL.format(min_flights=2, **YEAR),
+        False,
+    ),
     "top_flyers_per_year": (
         lambda f, p, r: traffic.top_flyers_per_year(f),
         traffic.TOP_FLYERS_PER_YEAR_SQL.format(k=10),

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotally.session import fresh_path, shared_dir
+from aerotally.session import fresh_path, join_checked, shared_dir
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -30,13 +30,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def tiles(members: DataFrame, block_weight: int) -> DataFrame:
     """Place the rows ``(id, family, weight, ...)`` of every family in tiles.
 
+    Families of one row have no pairs and drop out.  The others are stored
+    first: where their count allows it they go to every task, and the rows stay
+    where they are.
+
     Adds ``tile`` and ``block``; a row comes once for each tile it belongs to,
     and ``home`` is true in the one where pairs within its block count.
     """
-    blocks = members.groupBy("family").agg(
-        F.ceil(F.sum("weight") / F.lit(block_weight)).cast("int").alias("blocks"), F.count(F.lit(1)).alias("size")
+    blocks = (
+        members.groupBy("family")
+        .agg(F.ceil(F.sum("weight") / F.lit(block_weight)).cast("int").alias("blocks"), F.count(F.lit(1)).alias("size"))
+        .where("size > 1")
+        .drop("size")
     )
-    placed = members.join(blocks.where("size > 1"), "family").withColumn(
+    placed = join_checked(members, stored(blocks, "families"), "family").withColumn(
         "block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     )
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: b != F.col("block"))
@@ -45,7 +52,7 @@ def tiles(members: DataFrame, block_weight: int) -> DataFrame:
         placed.withColumn("partner", F.explode(partners))
         .withColumn("tile", F.xxhash64("family", F.least("block", "partner"), F.greatest("block", "partner")))
         .withColumn("home", F.col("partner") == F.pmod(F.col("block") + 1, F.col("blocks")))
-        .drop("partner", "blocks", "size")
+        .drop("partner", "blocks")
     )
 
 

@@ -1,75 +1,104 @@
-"""Removal of passages that repeat across documents, by content-defined chunks of lines.
+"""Removal of passages that repeat across documents, by a hash rolling over lines.
 
-A text is cut where a hash rolling over the hashes of two neighbouring lines
-falls on one value in four, and around every long line.  The cuts depend only
-on the lines at hand, so a passage is cut alike wherever it stands.  Of chunks
-that occur more than once the first stays and the others are removed.
+A window of two lines moves over every text, line by line, and a line of
+``LEAST_WORDS`` words or more is looked at alone too.  Where a window's text
+stands somewhere earlier as well, its lines repeat.  Windows that share a line
+join into passages, which so begin and end exactly where the repetition does,
+however short their lines are.
 
-Chunks are compared by the SHA-256 digest of their bytes, which stands for the
-bytes themselves, so that finding repeats moves no text.
+Windows are compared by half of the SHA-256 digest of their bytes, which stands
+for the bytes themselves, so that finding repeats moves no text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotally.llm.families import stored
 
-# Words from which a line is a chunk of its own, and that a removed chunk has at least.
-LONG_LINE = 40
+# Words that a removed passage has at least.
 LEAST_WORDS = 20
-LINES_PER_CHUNK = 4
-# Put in front of a chunk's first line; texts that hold it already stay whole.
-_CUT = "\x1e\x02"
+_ENOUGH_WORDS = rf"^\s*+(?:\S++\s++){{{LEAST_WORDS - 1}}}\S"
 
 
-def _words(text: Column) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
+def _chunks(text: Column) -> Column:
+    """The lines of a text; joined by line feeds they are the text again."""
+    return F.split(text, "\n", -1)
 
 
-def _chunks(text: Column) -> Column:
-    """The chunks of a text; joined by line feeds they are the text again."""
-    lines = F.transform(F.split(text, "\n", -1), lambda line: F.struct(
-        line.alias("line"), F.xxhash64(line).alias("hash"), (_words(line) >= LONG_LINE).alias("long")
-    ))
+def _windows(filled: Column) -> Column:
+    """First and last place and digest of every window over the lines that aren't blank."""
 
-    def marked(line: Column, before: Column) -> Column:
-        rolled = F.pmod(F.xxhash64(before["hash"], line["hash"]), F.lit(LINES_PER_CHUNK)) == 0
-        cut = before.isNotNull() & (line["long"] | before["long"] | rolled)
-        return F.when(cut, F.concat(F.lit(_CUT), line["line"])).otherwise(line["line"])
+    def window(first: Column, last: Column, text: Column) -> Column:
+        digest = F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+        return F.struct(first["place"].alias("start"), last["place"].alias("end"), digest.alias("digest"))
+
+    alone = F.transform(F.filter(filled, lambda x: x["line"].rlike(_ENOUGH_WORDS)), lambda x: window(x, x, x["line"]))
+    pairs = F.zip_with(
+        F.slice(filled, F.lit(1), F.greatest(F.size(filled) - 1, F.lit(0))),
+        F.slice(filled, F.lit(2), F.size(filled)),
+        lambda x, y: window(x, y, F.concat(x["line"], F.lit("\n"), y["line"])),
+    )
+    return F.concat(alone, pairs)
+
+
+def _passages(repeats: DataFrame) -> DataFrame:
+    """The repeated windows of each text joined where they share a line, in order."""
+    before = Window.partitionBy("doc_id", "version").orderBy("start", "end")
+    reached = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        repeats.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+        .withColumn("passage", F.sum("opens").over(before.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "version", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
+        .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_passages"))
+    )
 
-    # The one-element array names the lines, so that they are hashed once.
-    joined = F.transform(F.array(lines), lambda all_: F.array_join(
-        F.zip_with(all_, F.concat(F.array(F.lit(None)), F.slice(all_, F.lit(1), F.size(all_) - 1)), marked), "\n"
-    ))[0]
-    return F.when(text.contains(_CUT), F.array(text)).otherwise(F.split(joined, "\n" + _CUT, -1))
+
+def _without(lines: Column, passages: Column) -> Column:
+    """The lines outside the passages that have enough words."""
+
+    def part(start: Column, end: Column) -> Column:
+        return F.slice(lines, start + 1, end - start)
+
+    long = F.filter(passages, lambda p: F.array_join(part(p["start"], p["end"] + 1), "\n").rlike(_ENOUGH_WORDS))
+    # The one-element array names the long passages, so that they are found once.
+    return F.transform(F.array(long), lambda cut: F.flatten(F.zip_with(
+        F.concat(F.array(F.lit(0)), F.transform(cut, lambda p: p["end"] + 1)),
+        F.concat(F.transform(cut, lambda p: p["start"]), F.array(F.size(lines))),
+        part,
+    )))[0]
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``; all else is kept.
 
-    A passage stays in the document of the lowest ``doc_id``, at its first place
-    there.  Rows with a null id or text stay as they are, and rows that repeat
+    A passage is a run of whole lines with ``LEAST_WORDS`` words or more, and
+    blank lines within it belong to it.  It stays in the document of the lowest
+    ``doc_id``, at its first place there; the first of equal lines is never
+    removed.  Rows with a null id or text stay as they are, and rows that repeat
     both id and text count as one document.  A text may become empty.
     """
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
+    numbered = F.transform(_chunks(F.col("text")), lambda line, place: F.struct(place.alias("place"), line.alias("line")))
     placed = (
-        texts.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(_chunks(F.col("text"))).alias("place", "chunk"))
-        .where(_words(F.col("chunk")) >= LEAST_WORDS)
-        .select(F.struct("doc_id", "version", "place").alias("at"), F.unhex(F.sha2("chunk", 256)).alias("digest"))
+        texts.select("doc_id", F.xxhash64("text").alias("version"), F.filter(numbered, lambda x: x["line"].rlike(r"\S")).alias("filled"))
+        .select("doc_id", "version", F.inline(_windows(F.col("filled"))))
+        .select(F.struct("doc_id", "version", "start", "end").alias("at"), "digest")
     )
     repeated = stored(
         placed.groupBy("digest").agg(F.min("at").alias("first"), F.max("at").alias("last"))
         .where("first < last").drop("last"),
-        "repeated-chunks",
+        "repeated-windows",
     )
-    removed = (
-        placed.join(repeated, "digest").where("at > first")
-        .groupBy(F.col("at.doc_id").alias("_id"), F.col("at.version").alias("_version"))
-        .agg(F.collect_set("at.place").alias("_removed"))
-    )
-    kept = F.filter(_chunks(F.col("text")), lambda chunk, place: ~F.array_contains("_removed", place))
-    shorter = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    removed = _passages(placed.join(repeated, "digest").where("at > first").select("at.*"))
     match = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_version"))
-    return docs.join(removed, match, "left").withColumn("text", shorter).select(*docs.columns)
+    shorter = F.when(F.col("_passages").isNull(), F.col("text")).otherwise(
+        F.array_join(_without(F.col("_lines"), F.col("_passages")), "\n")
+    )
+    return (
+        docs.join(removed, match, "left")
+        .withColumn("_lines", F.when(F.col("_passages").isNotNull(), _chunks(F.col("text"))))
+        .withColumn("text", shorter).select(*docs.columns)
+    )

@@ -76,6 +76,25 @@ def test_repeated_passages_are_cut_once(spark):
     assert line_dedup.remove_repeated_lines(spark.createDataFrame([], DOCS)).count() == 0
 
 
+@pytest.mark.parametrize("count, words", [(10, 10), (5, 12), (2, 30), (60, 1), (2, 10), (1, 20)])
+def test_passages_of_short_lines_are_cut_whole(spark, count, words):
+    rng = random.Random(count)
+    passage = [prose(rng, words).replace(" ", "\t") for _ in range(count)]
+    passage[1:1] = [""] * (count > 1)
+    own = [[prose(rng, 9) for _ in range(4)] for _ in range(40)]
+    rows = [(k, "\n".join([*a[:2], *passage, *a[2:]]), "en", "s", 0) for k, a in enumerate(own)]
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {k: "\n".join(a) if k else rows[0][1] for k, a in enumerate(own)}
+
+
+def test_repeated_lines_that_form_no_long_passage_stay(spark):
+    rng = random.Random(6)
+    a, b, c, d = (prose(rng, 9) for _ in range(4))
+    texts = [f"{a}\n{b}", f"{c}\n{d}", f"{a}\n{b}\n{c}\n{d}", f"{d}\n{b}\n{a}\n{c}"]
+    rows = [(k, t, "en", "s", 0) for k, t in enumerate(texts)]
+    assert [r.text for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, DOCS)).orderBy("doc_id").collect()] == texts
+
+
 def test_chunks_join_to_the_text(spark):
     rng = random.Random(8)
     texts = ["\n".join(prose(rng, rng.randrange(60)) for _ in range(rng.randrange(30))) for _ in range(50)]

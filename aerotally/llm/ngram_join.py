@@ -231,13 +231,13 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
             offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = np.concatenate(keys) if keys else np.empty(0, dtype=np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                [batch.column("doc_id"), batch.column("version"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                  pa.array(sketches, pa.binary()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
-                names=["doc_id", "n_shingles", "digest", "sketch", "keys"],
+                names=["doc_id", "version", "n_shingles", "digest", "sketch", "keys"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, digest binary, sketch binary, keys array<long>"
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("version")).mapInArrow(
+        sign, "doc_id long, version long, n_shingles long, digest binary, sketch binary, keys array<long>"
     )
 
 
@@ -293,18 +293,52 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     without an id take part in nothing and come back with their own null id as
     component.  Rows that repeat an id count as texts of their own.
     """
+    return _groups(docs, words, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def one_of_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with exactly one row of each group of ``similar_texts``.
+
+    It is the one of the lowest ``doc_id``; where rows repeat that id, the text
+    decides.  Rows without an id or without words are in no group and stay.
+    """
+    texts = (
+        _groups(docs, words, percent).where("node IS NOT NULL")
+        .groupBy("doc_id", "version").agg(F.first("node_group").alias("node_group"), F.count(F.lit(1)).alias("copies"))
+    )
+    row = F.struct("doc_id", "version")
+    lowest = texts.groupBy("node_group").agg(F.min(row).alias("lowest"), F.sum("copies").alias("rows")).where("rows > 1")
+    # Of rows with the same id and text one may have to stay.
+    surplus = stored(
+        texts.join(lowest, "node_group").withColumn("stays", row == F.col("lowest")).where("NOT stays OR copies > 1")
+        .select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("stays").alias("_stays")),
+        "surplus-texts",
+    )
+    marked = docs.join(surplus, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left")
+    once = marked.where("_stays").dropDuplicates(["doc_id", "text"])
+    return marked.where("_stays IS NULL").unionByName(once).select(*docs.columns)
+
+
+def _groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``similar_texts`` with each text's hash as ``version``, the ``node`` that
+    stands for its set and ``node_group``, the lowest node linked with it."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(_signatures(docs, words, percent), "ngram-sets")
     usable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    leaders = stored(usable.groupBy("digest").agg(F.min("doc_id").alias("leader")), "ngram-leaders")
+    leaders = stored(
+        usable.groupBy("digest").agg(F.min("doc_id").alias("leader"), F.first("n_shingles").alias("n_shingles"))
+        .withColumn("node", F.xxhash64("digest")),  # not the id, which other texts may have too
+        "ngram-leaders",
+    )
 
     # One text of every distinct set goes on.
     first = usable.join(leaders, (usable.digest == leaders.digest) & (usable.doc_id == leaders.leader), "left_semi")
-    cells = first.select(F.col("doc_id").alias("id"), F.explode("keys").alias("family"), F.lit(1).alias("weight"))
+    first = first.withColumn("id", F.xxhash64("digest"))
+    cells = first.select("id", F.explode("keys").alias("family"), F.lit(1).alias("weight"))
     agreeing = (
         tiles(cells, BLOCK_TEXTS)
         .select("tile", "id")
-        .join(first.select(F.col("doc_id").alias("id"), "sketch"), "id")
+        .join(first.select("id", "sketch"), "id")
         .repartition("tile")
         .sortWithinPartitions("tile", "id")  # each group's root is then its smallest id, mostly the same in all tiles
     )
@@ -312,22 +346,26 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
 
     members = (
         families.select(F.col("node").alias("id"), F.col("component").alias("family"))
-        .join(first.select(F.col("doc_id").alias("id"), "digest", "n_shingles").distinct(), "id")
+        .join(leaders.withColumnRenamed("node", "id"), "id")
         .withColumn("weight", F.col("n_shingles") + 64)
     )
     placed = (
         tiles(members, BLOCK_SHINGLES)
-        .join(docs.withColumnRenamed("doc_id", "id"), "id")
+        .join(docs.withColumnRenamed("doc_id", "leader"), "leader")
         .select("tile", "id", "digest", "text")
         .repartition("tile")
         .sortWithinPartitions("tile")
     )
-    groups = connected_components(_tile_links(placed, words, percent))
+    groups = stored(connected_components(_tile_links(placed, words, percent)), "ngram-groups")
 
-    named = leaders.join(groups, leaders.leader == groups.node, "left").select(
-        "digest", F.coalesce("component", "leader").alias("component_id")
+    lowest = leaders.join(groups, "node").groupBy("component").agg(F.min("leader").alias("lowest"))
+    named = leaders.join(groups.join(lowest, "component"), "node", "left").select(
+        "digest", "node", F.coalesce("component", "node").alias("node_group"), F.coalesce("lowest", "leader").alias("component_id")
     )
     alone = signed.where("n_shingles = 0 OR doc_id IS NULL").select(
-        "doc_id", "n_shingles", F.col("doc_id").alias("component_id")
+        "doc_id", "version", "n_shingles", F.col("doc_id").alias("component_id")
+    )
+    return (
+        usable.join(named, "digest").select("doc_id", "version", "n_shingles", "component_id", "node", "node_group")
+        .unionByName(alone, allowMissingColumns=True)
     )
-    return usable.join(named, "digest").select("doc_id", "n_shingles", "component_id").unionByName(alone)

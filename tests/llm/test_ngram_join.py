@@ -64,6 +64,17 @@ def test_null_ids_repeats_and_empty_table(spark):
     assert ngram_join.similar_texts(spark.createDataFrame([], schema)).collect() == []
 
 
+def test_texts_under_one_id_are_told_apart(spark):
+    rng = random.Random(3)
+    one, two, three = (" ".join(f"w{rng.randrange(9000)}" for _ in range(60)) for _ in range(3))
+    rows = [(1, one), (5, f"{one} end"), (5, two), (7, three), (7, three), (8, f"{three} end"), (None, one), (9, ""), (9, "")]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string")
+    groups = sorted((r.doc_id, r.component_id) for r in ngram_join.similar_texts(docs).collect() if r.doc_id)
+    assert groups == [(1, 1), (5, 1), (5, 5), (7, 7), (7, 7), (8, 7), (9, 9), (9, 9)]
+    kept = [(r.doc_id, r.text) for r in ngram_join.one_of_similar(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (5, two), (7, three), (None, one), (9, ""), (9, "")], key=str)
+
+
 def test_linked_sets_share_a_range_key():
     rng = np.random.default_rng(7)
     for percent in (80, 90):

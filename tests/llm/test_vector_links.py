@@ -56,3 +56,32 @@ def test_recall_on_a_stored_table(spark, data_dir):
     got = {r.vec_id: r.n_links for r in near_duplicate_vectors(spark, folder).collect()}
     assert got.keys() == true.keys() and all(got[i] <= true[i] for i in true)
     assert sum(got.values()) >= 0.98 * sum(true.values())
+
+
+def test_larger_tables_take_more_passes():
+    needed = [vector_links.passes_needed(10**k, 0.95) for k in range(9)]
+    assert needed[0] == 16 and needed == sorted(needed) and needed[6] > 20 and needed[8] > 45
+
+
+def test_neighbours_in_different_tasks_meet(spark):
+    rows = spark.range(300).selectExpr("id AS vec_id", "id DIV 150 AS run", "id AS word", "0L AS second", "0L AS third")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {(r.a, r.b) for r in vector_links._candidates(rows).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got >= {(a, b) for a in range(300) for b in range(max(0, a - 16), a) if a // 150 == b // 150}
+
+
+def test_planted_pairs_among_unrelated_vectors(spark):
+    rng = np.random.default_rng(9)
+    unit = rng.standard_normal((20_000, 64))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    aside = rng.standard_normal((500, 64))
+    aside -= (aside * unit[:500]).sum(1, keepdims=True) * unit[:500]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    unit[-500:] = 0.951 * unit[:500] + np.sqrt(1 - 0.951**2) * aside
+    table = spark.createDataFrame(list(enumerate(unit.tolist())), "vec_id long, embedding array<double>")
+    linked = {(r.vec_id, r.component_id) for r in vector_links.near_vectors(table).where("NOT kept").collect()}
+    planted = {(19_500 + k, k) for k in range(500)}
+    assert linked <= planted and len(linked) >= 0.98 * len(planted)

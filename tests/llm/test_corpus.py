@@ -113,6 +113,15 @@ def test_licences_with_changed_words(spark):
     assert notice[first.start : first.end] == notice[8:] and 0.9 < first.coverage < 1
 
 
+def test_cut_marks_in_a_text_do_not_keep_its_repeats(spark):
+    rng = random.Random(12)
+    passage = "\n".join(prose(rng, 15) for _ in range(4))
+    # The control characters are made up for the test.
+    rows = [(k, f"{prose(rng, 9)}\n\x1e\x02{k}\n{passage}", "en", "s", 0) for k in range(3)]
+    got = [r.text for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, DOCS)).orderBy("doc_id").collect()]
+    assert got == [rows[0][1], *(t.removesuffix("\n" + passage) for _, t, *_ in rows[1:])]
+
+
 def test_pipeline(spark, data_dir, tmp_path):
     tables = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(os.path.join(tables, "documents.parquet"))

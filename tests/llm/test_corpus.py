@@ -113,6 +113,20 @@ def test_licences_with_changed_words(spark):
     assert notice[first.start : first.end] == notice[8:] and 0.9 < first.coverage < 1
 
 
+def test_notices_that_name_another_licence(spark):
+    others = ["Released under the BSD License.", "Licensed under CC BY-ND 4.0.", "Licensed under CC BY 3.0.",
+              "Licensed under the Apache License, Version 1.1.",
+              "This work is licensed under the GNU General Public License, version 2.",
+              "This work is licensed under the GNU Lesser General Public License, version 3."]
+    same = {"Released under the MIT License, (see below)": "MIT", "Licensed under the Apache License 2.0": "Apache-2.0",
+            "(Licensed under CC BY 4.0)": "CC-BY-4.0", "This work is licensed under the GNU General Public License v3.": "GPL-3.0"}
+    # Words before a notice move the places that are looked at.
+    rows = [(f"{'so ' * k}{text}",) for text in [*others, *same] for k in range(6)]
+    docs = spark.createDataFrame(rows, "text string").selectExpr("text AS doc_id", "text")
+    found = {(r.doc_id, r.license) for r in licenses.find_licenses(docs).collect()}
+    assert {(r.split("so ")[-1], name) for r, name in found} == set(same.items())
+
+
 def test_cut_marks_in_a_text_do_not_keep_its_repeats(spark):
     rng = random.Random(12)
     passage = "\n".join(prose(rng, 15) for _ in range(4))

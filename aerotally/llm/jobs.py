@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotally.llm import bpe, licenses, line_dedup, ngram_join, packing, personal_data, quality, url_filter, vector_links
+from aerotally.llm import bpe, licenses, line_dedup, ngram_join, packing, personal_data, quality, repeated_strings, url_filter, vector_links
 from aerotally.llm.vocabulary import vocabulary_file
 
 # Which web addresses a crawl may use; the longest fitting rule holds.
@@ -92,6 +92,20 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     return line_dedup.remove_repeated_lines(_read(spark, tables_dir, "documents"))
 
 
+def texts_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that stand in several places."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    cut = repeated_strings.without_repeated_strings(docs, length=200)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in all documents, with their places."""
     return licenses.find_licenses(_read(spark, tables_dir, "documents"))

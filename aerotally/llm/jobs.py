@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotally.llm import bpe, licenses, line_dedup, ngram_join, packing, personal_data, quality, repeated_strings, url_filter, vector_links
+from aerotally.llm import bpe, collocations, licenses, line_dedup, ngram_join, packing, personal_data, quality, repeated_strings, url_filter, vector_links
 from aerotally.llm.vocabulary import vocabulary_file
 
 # Which web addresses a crawl may use; the longest fitting rule holds.
@@ -106,6 +106,11 @@ def texts_without_repeated_strings(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_read(spark, tables_dir, "documents"), least=100, longest=5, k=2000)
+
+
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in all documents, with their places."""
     return licenses.find_licenses(_read(spark, tables_dir, "documents"))

@@ -34,8 +34,6 @@ from aerotally.session import shuffle_partitions
 # Places ranked at once; their arrays fit the processor's cache.
 SLAB = 1 << 16
 RUNS_AT_ONCE = 256
-# Runs found in all texts are sent whole to every task up to this size.
-BROADCAST_BYTES = 64 << 20
 
 _WORD = 8
 _BASE = 0x2545F4914F6CDD1D
@@ -259,24 +257,34 @@ def _after_full(places: DataFrame, place: str) -> DataFrame:
     return found.where("repeats").unionByName(late).drop(*ranks, "repeats", "edge")
 
 
+def _united(starts: np.ndarray, lengths: np.ndarray) -> list[tuple[int, int]]:
+    """Spans that overlap or touch made one, in order."""
+    if not len(starts):
+        return []
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate((starts + lengths)[order])
+    opens = np.flatnonzero(np.append(True, starts[1:] > ends[:-1]))
+    return list(zip(starts[opens].tolist(), ends[np.append(opens[1:] - 1, len(ends) - 1)].tolist()))
+
+
 def _cut(length: int):
     """What is left of a text, and the spans that go, from its repeating runs."""
 
     def kept(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        left, spans = [], []
-        for text, found in zip(texts, runs):
-            data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
-            found = np.array([(r["start"], r["start"] + r["places"] + length - 1) for r in found.as_py() or ()], np.int64)
-            steps = np.zeros(len(data) + 2, np.int32)
-            if len(found):
-                np.add.at(steps, found[:, 0] + 1, 1)
-                np.add.at(steps, found[:, 1] + 1, -1)
-            goes = np.cumsum(steps) > 0
-            turns = np.flatnonzero(goes[1:] != goes[:-1]).reshape(-1, 2)
-            left.append(data[~goes[1:-1]].tobytes())
-            spans.append([{"start": a, "end": b} for a, b in turns.tolist()])
-        kinds = pa.binary(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        return pa.StructArray.from_arrays([pa.array(left, kinds[0]), pa.array(spans, kinds[1])], ["kept", "removed"])
+        runs = pc.coalesce(runs, pa.scalar([], runs.type))
+        ends = np.cumsum(np.append(0, pc.list_value_length(runs).to_numpy()))
+        starts, places = (runs.flatten().field(i).to_numpy().astype(np.int64) for i in (0, 1))
+        left, removed = [], []
+        for text, a, b in zip(texts.cast(pa.binary()), ends, ends[1:]):
+            data, spans = text.as_py() or b"", _united(starts[a:b], places[a:b] + length - 1)
+            stays = zip([0, *(end for _, end in spans)], [*(start for start, _ in spans), len(data)])
+            left.append(b"".join([data[i:j] for i, j in stays]))
+            removed.append(spans)
+        ends = np.cumsum([0, *map(len, removed)])
+        flat = np.array([x for spans in removed for x in spans], np.int64).reshape(-1, 2)
+        spans = pa.StructArray.from_arrays([pa.array(flat[:, 0]), pa.array(flat[:, 1])], ["start", "end"])
+        spans = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), spans)
+        return pa.StructArray.from_arrays([pa.array(left, pa.binary()), spans], ["kept", "removed"])
 
     return F.arrow_udf(kept, "kept binary, removed array<struct<start: long, end: long>>")
 
@@ -314,14 +322,11 @@ def without_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
 
 def _by_text(runs: DataFrame) -> DataFrame:
     """One row for each text that has any of the ``runs``."""
-    gathered = F.collect_set(F.struct("start", "places")).alias("runs")
-    return stored(runs.groupBy("doc_id", "version").agg(gathered), "runs-by-text")
+    return runs.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "places")).alias("runs"))
 
 
 def _with_runs(rows: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """``rows`` with the ``runs`` of their text; these go to every task only where
-    their measured size allows it."""
-    size = found.agg(F.sum(F.size("runs") * 8 + 32)).first()[0] or 0
+    """``rows`` with the ``runs`` of their text."""
     found = found.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "runs")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))
-    return rows.join(F.broadcast(found) if size <= BROADCAST_BYTES else found, same, how).drop("_id", "_version")
+    return rows.join(found, same, how).drop("_id", "_version")

@@ -90,3 +90,15 @@ def travel_groups(flights: DataFrame, min_flights: int = 4) -> DataFrame:
     return members.join(sizes, "component").select(
         F.col("node").alias("passengerId"), F.col("component").alias("groupId"), "groupSize"
     )
+
+
+TRAVEL_GROUPS_SQL = """
+WITH RECURSIVE pairs AS (
+  SELECT a.passengerId AS x, b.passengerId AS y
+  FROM flight_data a JOIN flight_data b ON a.flightId = b.flightId AND a.passengerId <> b.passengerId
+  GROUP BY 1, 2 HAVING count(*) >= {min_flights}
+), reached AS (
+  SELECT x, x AS y FROM pairs UNION SELECT r.x, p.y FROM reached r JOIN pairs p ON r.y = p.x
+)
+SELECT x AS passengerId, min(y) AS groupId, count(*) AS groupSize FROM reached GROUP BY x
+"""

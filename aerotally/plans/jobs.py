@@ -16,11 +16,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotally.operators import cotravel, graph, itinerary, quality, traffic
+from aerotally.operators import cotravel, exposure, graph, itinerary, quality, residence, routes, traffic
 from aerotally.plans import incremental, reports, requests
 from aerotally.session import ensure_checkpoint_dir, fresh_path
 from aerotally.sources import csv_lines
-from aerotally.streaming import feed
+from aerotally.streaming import feed, groups
 from aerotally.sources.tables import (
     read_csv_lines,
     read_flights,
@@ -363,6 +363,30 @@ def write_report_csv(spark: SparkSession, root: str) -> DataFrame:
     return reports.report_lines(spark, path)
 
 
+# --------------------------------------------------- passengers over time
+
+def exposure_trace(spark: SparkSession, root: str) -> DataFrame:
+    """Who may have been exposed from the flights that left the US in June 2024 on, until the end of July."""
+    return exposure.exposure_trace(read_flights(spark, root), "US", "2024-06-01", "2024-06-30", "2024-07-31")
+
+
+def days_outside_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Days spent outside the UK per passenger and calendar year, as residence rules ask."""
+    return residence.days_outside_per_year(read_flights(spark, root), "UK")
+
+
+# ------------------------------------------------------------------ routes
+
+def route_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of passengers who each flew a route three times or more without the other."""
+    return routes.route_pairs(read_flights(spark, root), 3)
+
+
+def route_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Boardings expected per route and month of 2024, learned from the years before, and those that came."""
+    return routes.demand_forecast(read_flights(spark, root), 2024)
+
+
 # -------------------------------------------------------- batch requests
 
 def range_requests_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -462,3 +486,15 @@ def stream_flown_together(spark: SparkSession, root: str) -> DataFrame:
         sink=feed.FeedIngest(os.path.join(work, "boardings"), consumers=[feed.PairStore(store)]),
     )
     return feed.stream_pairs(spark, store)
+
+
+def stream_travel_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Travel groups by shared flights of the feed's events, kept current as they arrive."""
+    work = _work(spark, "feed-groups")
+    store = os.path.join(work, "groups")
+    feed.run_to_end(
+        feed.read_feed_stream(spark, _feed_source(root)),
+        os.path.join(work, "checkpoint"),
+        sink=feed.FeedIngest(os.path.join(work, "boardings"), consumers=[groups.GroupStore(store)]),
+    )
+    return groups.current_groups(spark, store)

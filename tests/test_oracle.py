@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from aerotally.functions.countries import COUNTRIES_AS_READ_SQL
-from aerotally.operators import cotravel, itinerary, quality, traffic
+from aerotally.operators import cotravel, exposure, graph, itinerary, quality, residence, routes, traffic
 from aerotally.plans import requests
 from aerotally.sources.tables import read_flights, read_passengers, read_range_requests
 from helpers import rows
@@ -166,6 +166,26 @@ CASES = {
     ),
 }
 
+TRACE = {"start": "2023-03-01", "outbreak_end": "2023-03-20", "trace_end": "2023-05-10"}
+CASES |= {
+    "exposure_trace": (
+        lambda f, p, r: exposure.exposure_trace(f, "FR", *TRACE.values(), days=10),
+        exposure.EXPOSURE_TRACE_SQL.format(origin="FR", days=10, **TRACE),
+        False,
+    ),
+    "travel_groups": (lambda f, p, r: graph.travel_groups(f, 4), graph.TRAVEL_GROUPS_SQL.format(min_flights=4), False),
+    "days_outside_per_year": (
+        lambda f, p, r: residence.days_outside_per_year(f, "FR"),
+        COUNTRIES_AS_READ_SQL.format(query=residence.DAYS_OUTSIDE_PER_YEAR_SQL.format(country="FR")),
+        False,
+    ),
+    "route_pairs": (
+        lambda f, p, r: routes.route_pairs(f, 2),
+        COUNTRIES_AS_READ_SQL.format(query=routes.ROUTE_PAIRS_SQL.format(min_flights=2)),
+        False,
+    ),
+}
+
 # Small scale for the two whose output grows with the square of a group.
 SMALL_ONLY = {
     "itinerary_so_far": (

@@ -186,10 +186,10 @@ def _speaking_runs(texts: DataFrame, length: int, place: str) -> DataFrame:
 
 
 def _after_half(runs: DataFrame, place: str) -> DataFrame:
-    """Runs that repeat as a whole (``settled``), and those that need the next round.
+    """Runs that repeat as a whole (``settled``), and those that go on to the next round.
 
     A run whose speaker is unique is left out.  One of each group of equal runs
-    goes on with the open ones, to be compared with them.
+    goes on with the open ones, to be compared with them; it is ``known`` to repeat.
     """
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,9 +199,10 @@ def _after_half(runs: DataFrame, place: str) -> DataFrame:
             beside = (speaker[1:] & ~whole[1:]) | (speaker[:-1] & ~whole[:-1]) | edge
             for settled, rows in ((True, repeats), (False, beside)):
                 kept = batch.filter(pa.array(rows)).drop_columns(["speaker", "whole"])
-                yield kept.append_column("settled", pa.array(np.full(kept.num_rows, settled)))
+                kept = kept.append_column("settled", pa.array(np.full(kept.num_rows, settled)))
+                yield kept.append_column("known", pa.array(repeats[rows]))
 
-    return _sorted_by_ranks(runs).mapInArrow(judged, f"{place}, settled boolean")
+    return _sorted_by_ranks(runs).mapInArrow(judged, f"{place}, settled boolean, known boolean")
 
 
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -219,6 +220,7 @@ def _single_places(texts: DataFrame, length: int, place: str) -> DataFrame:
             data, borders = _bytes_of(batch.column("text"))
             text = pc.list_parent_indices(batch.column("runs")).to_numpy()
             start, places = (batch.column("runs").flatten().field(i).to_numpy().astype(np.int64) for i in (0, 1))
+            known = batch.column("runs").flatten().field(2).to_numpy(zero_copy_only=False)
             for k in range(0, len(text), RUNS_AT_ONCE):
                 some = slice(k, k + RUNS_AT_ONCE)
                 count, covered = places[some], places[some] + length - 1
@@ -232,21 +234,24 @@ def _single_places(texts: DataFrame, length: int, place: str) -> DataFrame:
                         batch.column("doc_id").take(of),
                         batch.column("version").take(of),
                         pa.array(_ranges(start[some], count).astype(np.int32)),
+                        pa.array(np.repeat(known[some], count)),
                     ],
-                    ["rank", "rank_after_half", "doc_id", "version", "start"],
+                    ["rank", "rank_after_half", "doc_id", "version", "start", "known"],
                 )
 
-    return texts.mapInArrow(ranked, f"rank long, rank_after_half long, {place}")
+    return texts.mapInArrow(ranked, f"rank long, rank_after_half long, {place}, known boolean")
 
 
 def _after_full(places: DataFrame, place: str) -> DataFrame:
-    """Places whose string stands elsewhere too."""
+    """Places whose string stands elsewhere too, without those ``known`` to repeat."""
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, _, both, edge in _ties(batches):
             repeats = both[1:] | both[:-1]
-            marked = batch.append_column("repeats", pa.array(repeats)).append_column("edge", pa.array(edge))
-            yield marked.filter(pa.array(repeats | edge))
+            found = repeats & ~batch.column("known").to_numpy(zero_copy_only=False)
+            ranks = [pc.if_else(pa.array(edge), batch.column(i), None) for i in (0, 1)]
+            columns = [*ranks, *batch.columns[2:5], pa.array(found), pa.array(edge)]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:5], "repeats", "edge"]).filter(pa.array(found | edge))
 
     schema = f"rank long, rank_after_half long, {place}, repeats boolean, edge boolean"
     found = stored(_sorted_by_ranks(places).mapInArrow(judged, schema), "repeated-places")
@@ -308,21 +313,21 @@ def without_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
 
     runs = _speaking_runs(texts, length, f"{place}, places int")
     runs = stored(_after_half(runs, f"{place}, places int"), "repeated-runs")
-    still_open = _by_text(runs.where("NOT settled"))
+    still_open = _by_text(runs.where("NOT settled"), "start", "places", "known")
     # Texts go as one column, so none of theirs can clash with those found.
     rows = docs.select("doc_id", version, F.struct(*docs.columns).alias("row"))
     texts = _with_runs(texts, still_open, "inner")
     single = _after_full(_single_places(texts, length, place), place).withColumn("places", F.lit(1))
 
-    found = _by_text(runs.where("settled").drop("settled").unionByName(single))
+    found = _by_text(runs.where("settled").drop("settled", "known").unionByName(single), "start", "places")
     cut = _with_runs(rows, found, "left").withColumn("cut", _cut(length)("row.text", "runs"))
     others = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c not in ("kept", "removed")]
     return cut.select(*others, "cut.kept", "cut.removed")
 
 
-def _by_text(runs: DataFrame) -> DataFrame:
+def _by_text(runs: DataFrame, *columns: str) -> DataFrame:
     """One row for each text that has any of the ``runs``."""
-    return runs.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "places")).alias("runs"))
+    return runs.groupBy("doc_id", "version").agg(F.collect_set(F.struct(*columns)).alias("runs"))
 
 
 def _with_runs(rows: DataFrame, found: DataFrame, how: str) -> DataFrame:

@@ -25,7 +25,7 @@ from aerotally.llm.families import stored
 from aerotally.session import shuffle_partitions
 
 # Bytes of text in one shard, unless a single text is longer.
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 4 << 20
 # Frequent pairs are sent to all tasks up to this number; beyond it, all pairs are followed.
 MOST_PAIRS = 2_000_000
 

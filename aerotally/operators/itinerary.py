@@ -11,9 +11,12 @@ stretch it continues (``prefix``), the stretch it opens (``suffix``), the
 best stretch inside, and whether it contains a home arrival.  Level two
 orders the days of a passenger -- at most one row per calendar day, however
 many rows the passenger has -- and numbers the stretches crossing day
-boundaries with a running count of days containing a home arrival.  The
-placeholder passenger that holds a tenth of all boardings therefore costs
-one small sort per day plus one sort of its days.
+boundaries with a running count of days containing a home arrival.
+
+A passenger with very many rows, such as a placeholder that holds a tenth of all
+boardings, can fill single days too.  The legs of such passengers are first cut
+into slices, ranges of the leg order that are dealt out over the tasks.  A slice
+of a day is summarised as a day is, and the slices combine in their order.
 """
 
 from __future__ import annotations
@@ -23,10 +26,44 @@ from pyspark.sql import functions as F
 
 from aerotally.functions.countries import country_as_read
 from aerotally.functions.runs import HOME_COUNTRY, run_summary
+from aerotally.session import join_checked, shuffle_partitions
+
+# Rows of one passenger beyond which their days are cut into slices.
+MOST_LEGS = 1_000_000
 
 _LEG_ORDER = ("date", "flightId", "to", "from")
 
 
+def in_slices(rows: DataFrame, most_legs: int = MOST_LEGS) -> DataFrame:
+    """``rows`` with ``slice``, which follows the leg order within a passenger.
+
+    It is 0 for all passengers of up to ``most_legs`` rows.
+    """
+    busy = rows.groupBy(F.col("passengerId").alias("_busy")).agg(F.count(F.lit(1)).alias("n"))
+    busy = busy.where(F.col("n") > most_legs).select("_busy").persist()
+    try:
+        if busy.isEmpty():
+            return rows.withColumn("slice", F.lit(0))
+        same = F.col("passengerId").eqNullSafe(F.col("_busy"))
+        dealt = join_checked(rows, busy, same, "left_semi").repartitionByRange(
+            shuffle_partitions(rows.sparkSession), "passengerId", *_LEG_ORDER
+        )
+        others = join_checked(rows, busy, same, "left_anti").withColumn("slice", F.lit(0))
+        return others.unionByName(dealt.withColumn("slice", F.spark_partition_id()))
+    finally:
+        busy.unpersist()
+
+
+def _days(rows: DataFrame) -> list[str]:
+    """What a day is told apart by, slices included where there are any."""
+    return ["passengerId", "date"] + ["slice"] * ("slice" in rows.columns)
+
+
+def _earlier_days(rows: DataFrame):
+    order = [F.asc_nulls_first(c) for c in _days(rows)[1:]]
+    return Window.partitionBy("passengerId").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _leg_struct() -> Column:
     return F.struct(*[F.col(f"`{c}`").alias(c) for c in _LEG_ORDER])
 
@@ -41,14 +78,11 @@ def _ordered_tos(legs: Column) -> Column:
 def combine_days(day: DataFrame) -> DataFrame:
     """Longest stretch per passenger from per-day summaries.
 
-    ``day`` has one row per (passengerId, date) with ``home`` (the day holds a
-    home arrival), ``prefix``, ``suffix`` and ``best``.
+    ``day`` has one row per (passengerId, date), or slice of it, with ``home``
+    (the day holds a home arrival), ``prefix``, ``suffix`` and ``best``.
     """
-    w = Window.partitionBy("passengerId").orderBy(F.asc_nulls_first("date")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
     numbered = day.withColumn(
-        "island", F.coalesce(F.sum(F.col("home").cast("int")).over(w), F.lit(0))
+        "island", F.coalesce(F.sum(F.col("home").cast("int")).over(_earlier_days(day)), F.lit(0))
     )
     pieces = numbered.select(
         "passengerId",
@@ -75,7 +109,9 @@ def combine_days(day: DataFrame) -> DataFrame:
     )
 
 
-def longest_run_outside(flights: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
+def longest_run_outside(
+    flights: DataFrame, country: str = HOME_COUNTRY, most_legs: int = MOST_LEGS
+) -> DataFrame:
     """Per passenger, the longest stretch of consecutive arrivals outside ``country``.
 
     Every arrival whose destination is not exactly ``country`` (case and
@@ -84,7 +120,7 @@ def longest_run_outside(flights: DataFrame, country: str = HOME_COUNTRY) -> Data
     passenger gets a row (null IDs form one passenger), 0 when there is no
     stretch.  Rows are ordered by ``longestRun`` descending, then ID.
     """
-    day = day_summaries(flights, country)
+    day = day_summaries(in_slices(flights, most_legs), country)
     return combine_days(day).orderBy(F.desc("longestRun"), F.asc_nulls_first("passengerId"))
 
 
@@ -95,24 +131,25 @@ def normalized_longest_run_outside(flights: DataFrame, country: str = HOME_COUNT
 
 
 def day_summaries(flights: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
-    """Per (passenger, day): whether the day holds an arrival in ``country``,
+    """Per (passenger, day), or slice of it: whether the day holds an arrival in ``country``,
     the arrivals outside before the first one (``prefix``) and after the
     last one (``suffix``), and the best stretch inside the day."""
     # Rows go to the window as they are: repeated legs sit next to each
     # other in the order and carry the same destination, so they need no
     # merging first.
     is_home = F.coalesce(F.col("to") == F.lit(country), F.lit(False))
-    legs = flights.select("passengerId", "date", "flightId", F.col("to")).withColumn(
+    day = _days(flights)
+    legs = flights.select(*day, "flightId", "to").withColumn(
         "isHome", is_home
     ).withColumn("w", F.when(F.col("to").isNotNull() & ~F.col("isHome"), F.lit(1)).otherwise(F.lit(0)))
     in_day = (
-        Window.partitionBy("passengerId", "date")
+        Window.partitionBy(*day)
         .orderBy(F.asc_nulls_first("flightId"), F.asc_nulls_first("to"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     legs = legs.withColumn("c", F.sum(F.col("isHome").cast("int")).over(in_day))
-    pieces = legs.groupBy("passengerId", "date", "c").agg(F.sum("w").alias("s"))
-    return pieces.groupBy("passengerId", "date").agg(
+    pieces = legs.groupBy(*day, "c").agg(F.sum("w").alias("s"))
+    return pieces.groupBy(*day).agg(
         (F.max("c") > 0).alias("home"),
         F.coalesce(F.sum(F.when(F.col("c") == 0, F.col("s"))), F.lit(0)).alias("prefix"),
         F.max_by("s", "c").alias("suffix"),
@@ -120,34 +157,35 @@ def day_summaries(flights: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
     )
 
 
-def longest_run_array(flights: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
+def longest_run_array(flights: DataFrame, country: str = HOME_COUNTRY, most_legs: int = MOST_LEGS) -> DataFrame:
     """The longest-run rule applied to each passenger's destination list.
 
     The list is the ``to`` value of every row in leg order, nulls kept (a
-    null counts as an arrival outside).  Each day's piece of the list is
-    built and scored with the array rule, and the day scores are combined,
+    null counts as an arrival outside).  Each day's piece of the list, or slice
+    of it, is built and scored with the array rule, and the scores are combined,
     which equals applying the rule to the whole list at once.
     """
-    per_day = flights.groupBy("passengerId", "date").agg(
+    day = ["passengerId", "date", "slice"]
+    per_day = in_slices(flights, most_legs).groupBy(*day).agg(
         F.array_sort(F.collect_list(_leg_struct())).alias("legs")
     )
     summary = per_day.select(
-        "passengerId",
-        "date",
+        *day,
         run_summary(F.transform("legs", lambda x: x["to"]), country).alias("r"),
     )
-    day = summary.select(
-        "passengerId",
-        "date",
+    scores = summary.select(
+        *day,
         F.col("r.home").alias("home"),
         F.col("r.prefix").alias("prefix"),
         F.col("r.suffix").alias("suffix"),
         F.col("r.best").alias("best"),
     )
-    return combine_days(day)
+    return combine_days(scores)
 
 
-def distinct_countries_outside(flights: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
+def distinct_countries_outside(
+    flights: DataFrame, country: str = HOME_COUNTRY, most_legs: int = MOST_LEGS
+) -> DataFrame:
     """Per passenger, the most distinct places seen in one stretch between
     visits to ``country``.
 
@@ -169,29 +207,26 @@ def distinct_countries_outside(flights: DataFrame, country: str = HOME_COUNTRY)
     arrivals = legs.where(F.col("to").isNotNull()).select(
         "passengerId", *[F.col(f"`{c}`") for c in _LEG_ORDER], F.lit(1).alias("sub"), F.col("to").alias("place")
     )
-    places = origin.unionByName(arrivals)
+    # The origin comes before the first leg's destination, and so into its slice or an earlier one.
+    places = in_slices(origin.unionByName(arrivals), most_legs)
+    day = _days(places)
     is_home = F.coalesce(F.col("place") == F.lit(country), F.lit(False))
     in_day = (
-        Window.partitionBy("passengerId", "date")
+        Window.partitionBy(*day)
         .orderBy(*[F.asc_nulls_first(c) for c in ("flightId", "to", "from", "sub")])
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     places = places.withColumn("isHome", is_home).withColumn(
         "c", F.sum(F.col("isHome").cast("int")).over(in_day)
     )
-    per_day = places.groupBy("passengerId", "date").agg(F.max("c").alias("homes"))
-    before = Window.partitionBy("passengerId").orderBy(F.asc_nulls_first("date")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    per_day = places.groupBy(*day).agg(F.max("c").alias("homes"))
     offsets = per_day.select(
         F.col("passengerId").alias("pid"),
         F.col("date").alias("day"),
-        F.coalesce(F.sum("homes").over(before), F.lit(0)).alias("offset"),
-    )
-    numbered = places.join(
-        offsets,
-        F.col("passengerId").eqNullSafe(F.col("pid")) & F.col("date").eqNullSafe(F.col("day")),
+        F.col("slice").alias("part"),
+        F.coalesce(F.sum("homes").over(_earlier_days(per_day)), F.lit(0)).alias("offset"),
     )
+    numbered = places.join(offsets, F.expr("passengerId <=> pid AND date <=> day AND slice = part"))
     stretches = numbered.groupBy("passengerId", (F.col("offset") + F.col("c")).alias("island")).agg(
         F.count_distinct(F.when(~F.col("isHome"), F.col("place"))).alias("n")
     )

@@ -34,17 +34,28 @@ def fingerprint(shingles: np.ndarray) -> str:
     return ",".join(text[k : k + 8] for k in range(0, len(text), 8))
 
 
+class Fingerprinter:
+    """Fingerprints of texts given as UTF-8 bytes."""
+
+    def __init__(self) -> None:
+        self._hasher = WordHasher()
+
+    def __call__(self, text: bytes | np.ndarray) -> str:
+        raw = np.frombuffer(text, np.uint8) if isinstance(text, bytes) else text
+        return fingerprint(shingle_set(self._hasher(raw), WORDS))
+
+
 def with_fingerprints(rows: DataFrame, texts: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """The columns ``keep`` and, for each column of ``texts``, its fingerprint
     under the name ``<column>_fingerprint``.  Null and wordless texts have an
     empty fingerprint."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
+        of = Fingerprinter()
         for batch in batches:
             columns = [batch.column(name) for name in keep]
             for name in texts:
-                prints = [fingerprint(shingle_set(hasher(raw), WORDS)) for raw in text_bytes(batch.column(name))]
+                prints = [of(raw) for raw in text_bytes(batch.column(name))]
                 columns.append(pa.array(prints, pa.string()))
             yield pa.RecordBatch.from_arrays(columns, [*keep, *(f"{name}_fingerprint" for name in texts)])
 

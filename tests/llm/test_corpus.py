@@ -95,12 +95,47 @@ def test_repeated_lines_that_form_no_long_passage_stay(spark):
     assert [r.text for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, DOCS)).orderBy("doc_id").collect()] == texts
 
 
-def test_chunks_join_to_the_text(spark):
+def repeated_runs_removed(texts, least=line_dedup.LEAST_WORDS):
+    """Every run of lines is looked up among all earlier ones."""
+    seen, kept = set(), []
+    for text in texts:
+        lines, gone = text.split("\n"), set()
+        for i in range(len(lines)):
+            for j in range(i + 1, len(lines) + 1):
+                run = tuple(lines[i:j])
+                if sum(len(line.split()) for line in run) >= least:
+                    gone |= set(range(i, j)) if run in seen else set()
+                    seen.add(run)
+        kept.append("\n".join(line for i, line in enumerate(lines) if i not in gone))
+    return kept
+
+
+def test_removed_lines_equal_a_search_among_all_runs(spark):
+    rng = random.Random(9)
+    lines = [prose(rng, rng.choice([1, 4, 7, 9, 12, 19, 20, 25])) for _ in range(14)]
+    texts = ["\n".join(rng.choices(lines, k=rng.randint(1, 9))) for _ in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = line_dedup.remove_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [r.text for r in got] == repeated_runs_removed(texts)
+
+
+def test_lines_that_stood_in_two_passages_are_no_passage(spark):
+    rng = random.Random(10)
+    a, b, c = (prose(rng, 9) for _ in range(3))
+    texts = [f"{a}\n{b}", f"{b}\n{c}", f"{a}\n{b}\n{c}", f"{a}\n{b}\n{c}"]
+    # Columns named like those that the removal itself works with.
+    docs = spark.createDataFrame([(k, t, 1, 2, "x", "y") for k, t in enumerate(texts)],
+                                 "doc_id long, text string, _id int, version int, passages string, doc string")
+    got = line_dedup.remove_repeated_lines(docs).orderBy("doc_id")
+    assert got.columns == docs.columns and [r.text for r in got.collect()] == [*texts[:3], ""]
+
+
+def test_lines_join_to_the_text(spark):
     rng = random.Random(8)
     texts = ["\n".join(prose(rng, rng.randrange(60)) for _ in range(rng.randrange(30))) for _ in range(50)]
     texts += ["", "\n\n", "a\x1e\x02b\n\x1e\x02c"]
     frame = spark.createDataFrame([(t,) for t in texts], "text string")
-    rows = frame.select("text", line_dedup._chunks(frame.text).alias("chunks")).collect()
+    rows = frame.select("text", line_dedup._lines(frame.text).alias("chunks")).collect()
     assert all("\n".join(r.chunks) == r.text for r in rows) and max(len(r.chunks) for r in rows) > 3
 
 

@@ -12,7 +12,6 @@ step is computed once.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +31,8 @@ class Transducer:
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.beginnings = {token[:k] for token in ranks for k in range(1, len(token))}
-        self.fitting: dict[tuple[int | None, int], bool] = {}
+        self.halves: dict[int, tuple[int, int] | None] = {}
+        self.fitting: dict[tuple[int, int], bool] = {}
         self._reset()
 
     def _reset(self) -> None:
@@ -41,29 +41,53 @@ class Transducer:
         self.number = {start: 0}
         self.steps: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
 
-    def _merged(self, piece: bytes) -> list[int]:
-        """BPE by its definition: join the neighbours of lowest rank, the first of equals."""
-        parts = [piece[i : i + 1] for i in range(len(piece))]
+    def _halves(self, token: int) -> tuple[int, int] | None:
+        """The two tokens whose merge made ``token``; none for a single byte."""
+        if token not in self.halves:
+            whole = self.bytes_of[token]
+            parts = [whole[i : i + 1] for i in range(len(whole))]
+            while len(parts) > 2:
+                # The neighbours of lowest rank merge, the first of equals.
+                joined = [self.ranks.get(a + b, len(self.ranks) * 2) for a, b in zip(parts, parts[1:])]
+                at = joined.index(min(joined))
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            self.halves[token] = (self.ranks[parts[0]], self.ranks[parts[1]]) if len(parts) == 2 else None
+        return self.halves[token]
+
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether BPE of the joined bytes gives these two tokens again.
+
+        Merges are taken back from the latest on.  The parts that then meet at
+        the border must not have a merge of their own that comes before those
+        in which they grew.
+        """
+        left_grows = right_grows = len(self.ranks) * 2
         while True:
-            joined = [self.ranks.get(a + b, len(self.ranks) * 2) for a, b in zip(parts, parts[1:])]
-            if not joined or (low := min(joined)) == len(self.ranks) * 2:
-                return [self.ranks[p] for p in parts]
-            at = joined.index(low)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            joined = self.ranks.get(self.bytes_of[left] + self.bytes_of[right])
+            if joined is not None and joined < left_grows and joined <= right_grows:
+                return False
+            halves = (self._halves(left), self._halves(right))
+            if halves[0] and (left > right or not halves[1]):
+                left, left_grows = halves[0][1], left
+            elif halves[1]:
+                right, right_grows = halves[1][0], right
+            else:
+                return True
 
     def _fits(self, before: int | None, token: int) -> bool:
+        if before is None:
+            return True
         key = (before, token)
         if key not in self.fitting:
             if len(self.fitting) >= 4 * self.MOST_STATES:
                 self.fitting.clear()
-            pair = [token] if before is None else [before, token]
-            self.fitting[key] = self._merged(b"".join(self.bytes_of[t] for t in pair)) == pair
+            self.fitting[key] = self._stay_apart(before, token)
         return self.fitting[key]
 
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        open_, here = [], None
+        open_, here, next_byte = [], None, bytes((byte,))
         for read, before, output in self.states[state]:
-            read += bytes((byte,))
+            read += next_byte
             token = self.ranks.get(read)
             if here is None and token is not None and self._fits(before, token):
                 here = (b"", token, (*output, token))
@@ -131,6 +155,28 @@ class StreamDecoder:
         return rest.decode("utf-8", "replace")
 
 
+_kept: list[tuple[dict[bytes, int], ChunkEncoder]] = []
+
+
+def text_encoder(ranks: dict[bytes, int]) -> ChunkEncoder:
+    """The encoder of this process for ``ranks``.
+
+    It knows more states and words after every text, so the tasks that follow
+    each other in one Python worker share it.
+    """
+    if not _kept or _kept[0][0] != ranks:
+        transducer, pattern = Transducer(ranks), regex.compile(SPLIT_PATTERN)
+
+        def pack(text: str) -> bytes:
+            ids: list[int] = []
+            for piece in pattern.findall(text):
+                ids += transducer.encode(piece.encode())
+            return np.array(ids, dtype="<u4").tobytes()
+
+        _kept[:] = [(ranks, ChunkEncoder(pack))]
+    return _kept[0][1]
+
+
 def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     """``doc_id`` and the ``ids`` of every whole text as unsigned little-endian
     32-bit integers; a null or empty text has none.  Every row is kept, null or
@@ -138,13 +184,7 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     shared = share_ranks(docs.sparkSession, rank_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer, pattern = Transducer(shared.value), regex.compile(SPLIT_PATTERN)
-
-        def pack(text: str) -> bytes:
-            pieces = (transducer.encode(piece.encode()) for piece in pattern.findall(text))
-            return np.fromiter(chain.from_iterable(pieces), dtype="<u4").tobytes()
-
-        encoder = ChunkEncoder(pack)
+        encoder = text_encoder(shared.value)
         for batch in batches:
             for start in range(0, batch.num_rows, BATCH_ROWS):
                 part = batch.slice(start, BATCH_ROWS)

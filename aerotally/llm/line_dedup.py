@@ -48,8 +48,13 @@ def _chunks(filled: Column) -> Column:
             total = words + F.coalesce(F.get(lines, at + k * step)["words"], F.lit(0))
             return F.when(words >= found, words).when(total >= LEAST_WORDS, k + found).otherwise(total)
 
-        reached = F.aggregate(F.sequence(F.lit(0), F.lit(LEAST_WORDS - 1)), F.lit(0), add)
-        return F.when(lines[at]["words"] >= LEAST_WORDS, 0).otherwise(F.when(reached >= found, reached - found))
+        def within(most: int) -> Column:
+            # The one-element array names the answer, so that it is found once.
+            reached = F.array(F.aggregate(F.array(*map(F.lit, range(most))), F.lit(0), add))
+            return F.transform(reached, lambda n: F.when(n >= found, n - found))[0]
+
+        # Few lines are enough nearly always, and looking further costs more.
+        return F.when(lines[at]["words"] >= LEAST_WORDS, 0).otherwise(F.coalesce(within(3), within(LEAST_WORDS)))
 
     def chunk(lines: Column, first: Column, more: Column) -> Column:
         several = F.array_join(F.transform(F.slice(lines, first + 1, more + 1), lambda x: x["line"]), "\n")

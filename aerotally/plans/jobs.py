@@ -16,13 +16,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotally.operators import cotravel, exposure, graph, itinerary, quality, residence, routes, traffic
-from aerotally.plans import incremental, reports, requests
+from aerotally.operators import cotravel, exposure, graph, itinerary, journeys, quality, residence, retention, routes, traffic
+from aerotally.plans import incremental, reports, requests, unified
 from aerotally.session import ensure_checkpoint_dir, fresh_path
 from aerotally.sources import csv_lines
 from aerotally.streaming import feed, groups
 from aerotally.sources.tables import (
     read_csv_lines,
+    read_feed,
     read_flights,
     read_passengers,
     read_range_requests,
@@ -375,6 +376,23 @@ def days_outside_per_year(spark: SparkSession, root: str) -> DataFrame:
     return residence.days_outside_per_year(read_flights(spark, root), "UK")
 
 
+def flyer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the passengers who first flew in a month, how many fly in each later one."""
+    return retention.flyer_retention(read_flights(spark, root))
+
+
+def impossible_travel(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a passenger ID took legs that one person can't all have taken."""
+    return journeys.impossible_travel(read_flights(spark, root))
+
+
+def unified_boardings(spark: SparkSession, root: str) -> DataFrame:
+    """One clean boardings table from the stored table, the feed and the CSV
+    files; unusable rows are written beside it."""
+    files, _ = csv_lines.load_flight_lines(read_csv_lines(spark, root))
+    return unified.unify_boardings(read_flights(spark, root), read_feed(spark, root), files, _work(spark, "unified"))
+
+
 # ------------------------------------------------------------------ routes
 
 def route_pairs(spark: SparkSession, root: str) -> DataFrame:

@@ -9,9 +9,10 @@ import duckdb
 import pytest
 
 from aerotally.functions.countries import COUNTRIES_AS_READ_SQL
-from aerotally.operators import cotravel, exposure, graph, itinerary, quality, residence, routes, traffic
-from aerotally.plans import requests
-from aerotally.sources.tables import read_flights, read_passengers, read_range_requests
+from aerotally.operators import cotravel, exposure, graph, itinerary, journeys, quality, residence, retention, routes, traffic
+from aerotally.plans import requests, unified
+from aerotally.sources import csv_lines
+from aerotally.sources.tables import read_csv_lines, read_feed, read_flights, read_passengers, read_range_requests
 from helpers import rows
 
 TABLES = ("flight_data", "passengers", "boarding_feed", "csv_lines", "range_requests")
@@ -179,6 +180,12 @@ CASES |= {
         COUNTRIES_AS_READ_SQL.format(query=residence.DAYS_OUTSIDE_PER_YEAR_SQL.format(country="FR")),
         False,
     ),
+    "flyer_retention": (lambda f, p, r: retention.flyer_retention(f), retention.FLYER_RETENTION_SQL, False),
+    "impossible_travel": (
+        lambda f, p, r: journeys.impossible_travel(f),
+        COUNTRIES_AS_READ_SQL.format(query=journeys.IMPOSSIBLE_TRAVEL_SQL),
+        False,
+    ),
     "route_pairs": (
         lambda f, p, r: routes.route_pairs(f, 2),
         COUNTRIES_AS_READ_SQL.format(query=routes.ROUTE_PAIRS_SQL.format(min_flights=2)),
@@ -225,3 +232,20 @@ def test_matches_sql_on_odd_rows(spark, data_dir, name):
 @pytest.mark.parametrize("name", sorted(SMALL_ONLY))
 def test_matches_sql_at_sf0_001(spark, data_dir, name):
     _check(spark, os.path.join(data_dir, "sf0.001"), SMALL_ONLY[name])
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_unified_boardings_account_for_every_row(spark, data_dir, scratch, name):
+    folder = os.path.join(data_dir, name)
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-row tables next to the scale folders")
+    table, feed = read_flights(spark, folder), read_feed(spark, folder)
+    files, _ = csv_lines.load_flight_lines(read_csv_lines(spark, folder))
+    files.write.parquet(os.path.join(scratch, "files"))
+    got = rows(unified.unify_boardings(table, feed, files, os.path.join(scratch, "out")))
+    sql = unified.UNIFIED_BOARDINGS_SQL.format(files=f"'{scratch}/files/*.parquet'")
+    assert sorted(got, key=_key) == sorted(_duck(folder).execute(sql).fetchall(), key=_key)
+    aside = spark.read.parquet(os.path.join(scratch, "out", "set_aside"))
+    assert aside.where("size(lacking) = 0").isEmpty()
+    everything = table.count() + feed.select("eventId").distinct().count() + files.count()
+    assert sum(sum(r[5:]) for r in got) + aside.count() == everything

@@ -11,11 +11,12 @@ step is computed once.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from aerotally.llm.vocabulary import SPLIT_PATTERN, ChunkEncoder, share_ranks
@@ -177,11 +178,11 @@ def text_encoder(ranks: dict[bytes, int]) -> ChunkEncoder:
     return _kept[0][1]
 
 
-def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
-    """``doc_id`` and the ``ids`` of every whole text as unsigned little-endian
-    32-bit integers; a null or empty text has none.  Every row is kept, null or
-    repeated ids too; other columns are ignored."""
-    shared = share_ranks(docs.sparkSession, rank_file)
+Batches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def _encoding(shared: Broadcast) -> Batches:
+    """Batches of ``doc_id`` and ``text`` to batches of ``doc_id`` and ``ids``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(shared.value)
@@ -191,13 +192,11 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
                 ids = [encoder.text(text or "") for text in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, ids binary")
+    return encode
 
 
-def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
-    """Adds ``text``, decoded from ``ids``, to the rows of :func:`encode_texts`."""
-    shared = share_ranks(encoded.sparkSession, rank_file)
+def _decoding(shared: Broadcast) -> Batches:
+    """Adds ``text`` to batches of ``doc_id`` and ``ids``."""
     # Ids decoded at once.
     step = 1 << 16
 
@@ -213,5 +212,31 @@ def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
                     texts.append("".join(pieces) + decoder.close())
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
+    return decode
+
+
+def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
+    """``doc_id`` and the ``ids`` of every whole text as unsigned little-endian
+    32-bit integers; a null or empty text has none.  Every row is kept, null or
+    repeated ids too; other columns are ignored."""
+    encode = _encoding(share_ranks(docs.sparkSession, rank_file))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, ids binary")
+
+
+def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
+    """Adds ``text``, decoded from ``ids``, to the rows of :func:`encode_texts`."""
+    decode = _decoding(share_ranks(encoded.sparkSession, rank_file))
     id_type = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {id_type}, ids binary, text string")
+
+
+def round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
+    """The rows of :func:`decode_ids` over :func:`encode_texts`, with both steps
+    in one Python worker, so that a task needs the memory of one."""
+    shared = share_ranks(docs.sparkSession, rank_file)
+    encode, decode = _encoding(shared), _decoding(shared)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: decode(encode(batches)), f"doc_id {id_type}, ids binary, text string"
+    )

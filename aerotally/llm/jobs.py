@@ -37,8 +37,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and digests of every document's token ids and of the text decoded from them."""
-    ranks = vocabulary_file("byte_bpe_multi_50k.tiktoken")
-    decoded = bpe.decode_ids(bpe.encode_texts(_read(spark, tables_dir, "documents"), ranks), ranks)
+    decoded = bpe.round_trip(_read(spark, tables_dir, "documents"), vocabulary_file("byte_bpe_multi_50k.tiktoken"))
     return decoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

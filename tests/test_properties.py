@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerotally.functions.runs import longest_run, run_summary
-from aerotally.operators import cotravel, graph, itinerary
-from aerotally.schema import FLIGHT_SCHEMA
+from aerotally.operators import cotravel, graph, itinerary, pair_totals
+from aerotally.schema import FLIGHT_SCHEMA, PASSENGER_SCHEMA
 from helpers import rows, sorted_rows
 
 COUNTRIES = ["UK", "FR", "DE", "uk", "UK ", None]
@@ -71,6 +71,39 @@ def test_distinct_shared_flights_equal_brute_force(spark, seed):
         assert got == expected
 
 
+def _pairs_on_one_flight(spark, passengers):
+    rows_ = [(str(i), "F", "FR", "UK", dt.date(2023, 1, 1)) for i in range(passengers)]
+    return spark.createDataFrame(rows_, FLIGHT_SCHEMA)
+
+
+@pytest.mark.parametrize(
+    "totals",
+    [
+        cotravel.flown_together,
+    ],
+)
+def test_totals_need_no_row_for_each_pair(spark, monkeypatch, totals):
+    def built(*args, **kwargs):
+        raise AssertionError("pair rows were built")
+
+    monkeypatch.setattr(cotravel, "pair_rows", built)
+    totals(_pairs_on_one_flight(spark, 5)).collect()
+
+
+@pytest.mark.parametrize("k", [1, 5, 40])
+def test_top_pairs_in_small_steps_equal_brute_force(spark, monkeypatch, k):
+    monkeypatch.setattr(pair_totals, "STEP", 20)
+    data = _random_flights(7)
+    expected = sorted(((a, b, n) for (a, b), n in _brute_row_pairs(data).items()), key=lambda r: (-r[2], r[0], r[1]))
+    assert rows(cotravel.top_pairs(spark.createDataFrame(data, FLIGHT_SCHEMA), k)) == expected[:k]
+
+
+def test_more_pairs_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(pair_totals, "PAIRS_PER_TASK", 100)
+    sizes = cotravel.flight_sizes(_pairs_on_one_flight(spark, 60))
+    assert pair_totals.pair_tasks(sizes) == 18
+
+
 def _rule(values, home="UK"):
     best = cur = 0
     for v in values:

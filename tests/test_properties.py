@@ -80,6 +80,7 @@ def _pairs_on_one_flight(spark, passengers):
     "totals",
     [
         cotravel.flown_together,
+        cotravel.companion_counts,
     ],
 )
 def test_totals_need_no_row_for_each_pair(spark, monkeypatch, totals):

@@ -81,6 +81,7 @@ def _pairs_on_one_flight(spark, passengers):
     [
         cotravel.flown_together,
         cotravel.companion_counts,
+        lambda f: cotravel.named_pairs(f, f.sparkSession.createDataFrame([], PASSENGER_SCHEMA)),
     ],
 )
 def test_totals_need_no_row_for_each_pair(spark, monkeypatch, totals):

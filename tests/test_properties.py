@@ -80,6 +80,7 @@ def _pairs_on_one_flight(spark, passengers):
     "totals",
     [
         cotravel.flown_together,
+        cotravel.pair_shared_span,
         cotravel.companion_counts,
         lambda f: cotravel.named_pairs(f, f.sparkSession.createDataFrame([], PASSENGER_SCHEMA)),
     ],

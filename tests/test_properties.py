@@ -82,6 +82,7 @@ def _pairs_on_one_flight(spark, passengers):
         cotravel.flown_together,
         cotravel.pair_shared_span,
         cotravel.top_pairs,
+        cotravel.approx_top_pairs,
         cotravel.companion_counts,
         graph.travel_groups,
         lambda f: cotravel.named_pairs(f, f.sparkSession.createDataFrame([], PASSENGER_SCHEMA)),

@@ -88,6 +88,7 @@ def _pairs_on_one_flight(spark, passengers):
         lambda f: cotravel.named_pairs(f, f.sparkSession.createDataFrame([], PASSENGER_SCHEMA)),
         lambda f: cotravel.flown_together_between(f, 3, "2023-01-01", "2023-12-31"),
         lambda f: cotravel.companions_between(f, 3, "2023-01-01", "2023-12-31"),
+        lambda f: cotravel.flown_together_between_rows(f, 3, "2023-01-01", "2023-12-31"),
         lambda f: cotravel.between_count_diff(f, "2023-01-01", "2023-12-31"),
     ],
 )

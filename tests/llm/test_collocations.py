@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from aerotally.llm import collocations as module
@@ -65,3 +68,13 @@ def test_large_counts_are_exact(spark):
 
 def test_no_rows(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
+
+
+def test_phrase_counts_travel_packed():
+    """Sent between tasks, a counted phrase takes far less than three whole numbers (random words made up for the test)."""
+    pick = random.Random(5)
+    text = " ".join(f"w{int(pick.paretovariate(0.7)) % 3000}" for _ in range(50_000))
+    labels, piece, names = module._words(pa.array([text]), pa.array(["en"]))
+    levels = module._transducer(labels, piece[1:] == piece[:-1], len(names), 2)
+    parts = list(module._by_range(levels, names, np.arange(len(names)) * 4 // len(names), 4))
+    assert len(pickle.dumps(parts)) < 5 * sum(len(level[0]) for level in levels)

@@ -6,7 +6,7 @@ import pytest
 
 from aerotally import session
 from aerotally.operators import itinerary
-from helpers import flights_df
+from helpers import flights_df, passengers_df
 
 
 @pytest.fixture
@@ -20,6 +20,7 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("answer", [
     itinerary.longest_run_outside,
+    lambda flights: itinerary.longest_run_top(flights, passengers_df(flights.sparkSession, "1,Ann,Lee")),
 ])
 def test_tasks_follow_the_number_of_rows(flights, monkeypatch, answer):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 1)

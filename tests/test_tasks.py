@@ -21,6 +21,7 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("answer", [
     itinerary.longest_run_outside,
     lambda flights: itinerary.longest_run_top(flights, passengers_df(flights.sparkSession, "1,Ann,Lee")),
+    itinerary.normalized_longest_run_outside,
 ])
 def test_tasks_follow_the_number_of_rows(flights, monkeypatch, answer):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 1)

@@ -22,6 +22,7 @@ def _plan(df) -> str:
     itinerary.longest_run_outside,
     lambda flights: itinerary.longest_run_top(flights, passengers_df(flights.sparkSession, "1,Ann,Lee")),
     itinerary.normalized_longest_run_outside,
+    itinerary.longest_run_array,
 ])
 def test_tasks_follow_the_number_of_rows(flights, monkeypatch, answer):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 1)

@@ -23,7 +23,13 @@ def _plan(df) -> str:
     lambda flights: itinerary.longest_run_top(flights, passengers_df(flights.sparkSession, "1,Ann,Lee")),
     itinerary.normalized_longest_run_outside,
     itinerary.longest_run_array,
+    itinerary.distinct_countries_outside,
 ])
 def test_tasks_follow_the_number_of_rows(flights, monkeypatch, answer):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 1)
     assert ", 20), REPARTITION_BY_NUM" in _plan(answer(flights))
+
+
+@pytest.mark.parametrize("answer", [itinerary.distinct_countries_outside])
+def test_rows_are_moved_once(flights, answer):
+    assert _plan(answer(flights)).count("Exchange") == 1

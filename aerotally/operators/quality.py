@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.schema import FLIGHT_COLUMNS
+from aerotally.session import row_tasks
 
 # Reasons a boarding is unusable, in the order they are checked.
 MISSING_REASONS = (
@@ -30,23 +31,18 @@ def duplicate_boardings(flights: DataFrame) -> DataFrame:
     another row of the group in all five columns, ``dates`` the distinct
     non-null dates.
     """
-    whole_row = F.struct(*[F.col(f"`{c}`") for c in FLIGHT_COLUMNS])
+    usable = flights.where(F.col("passengerId").isNotNull() & F.col("flightId").isNotNull())
+    # Brought together once, by the two columns that all counts are about.
+    together = usable.repartition(row_tasks(flights), "passengerId", "flightId")
+    same = together.groupBy(*[F.col(f"`{c}`") for c in FLIGHT_COLUMNS]).agg(F.count(F.lit(1)).alias("copies"))
     return (
-        flights.where(F.col("passengerId").isNotNull() & F.col("flightId").isNotNull())
-        .groupBy("passengerId", "flightId")
+        same.groupBy("passengerId", "flightId")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(whole_row).alias("distinctRows"),
+            F.sum("copies").alias("rows"),
+            F.sum(F.col("copies") - 1).alias("identical"),
             F.count_distinct("date").alias("dates"),
         )
         .where(F.col("rows") > 1)
-        .select(
-            "passengerId",
-            "flightId",
-            "rows",
-            (F.col("rows") - F.col("distinctRows")).alias("identical"),
-            "dates",
-        )
     )
 
 

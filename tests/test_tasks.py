@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from aerotally import session
-from aerotally.operators import itinerary
+from aerotally.operators import itinerary, quality
 from helpers import flights_df, passengers_df
 
 
@@ -24,12 +24,13 @@ def _plan(df) -> str:
     itinerary.normalized_longest_run_outside,
     itinerary.longest_run_array,
     itinerary.distinct_countries_outside,
+    quality.duplicate_boardings,
 ])
 def test_tasks_follow_the_number_of_rows(flights, monkeypatch, answer):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 1)
     assert ", 20), REPARTITION_BY_NUM" in _plan(answer(flights))
 
 
-@pytest.mark.parametrize("answer", [itinerary.distinct_countries_outside])
+@pytest.mark.parametrize("answer", [itinerary.distinct_countries_outside, quality.duplicate_boardings])
 def test_rows_are_moved_once(flights, answer):
     assert _plan(answer(flights)).count("Exchange") == 1

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotally.functions.countries import country_as_read
+from aerotally.session import row_tasks
 
 
 def days_outside_per_year(flights: DataFrame, country: str = "UK") -> DataFrame:
@@ -17,9 +18,13 @@ def days_outside_per_year(flights: DataFrame, country: str = "UK") -> DataFrame:
     stay is one interval, cut at the ends of years; no row stands for a day.
     """
     last = F.max(F.struct("flightId", country_as_read("to").alias("place")))
+    tasks = row_tasks(flights)
     stays = (
         flights.where("passengerId IS NOT NULL AND date IS NOT NULL AND to IS NOT NULL")
+        .select("passengerId", "date", "flightId", "to")
+        .repartition(tasks, "passengerId", "date")
         .groupBy("passengerId", "date").agg(last["place"].alias("place"))
+        .repartition(tasks, "passengerId")
     )
     # One row a day and passenger at most, so a window holds no more than the calendar.
     following = F.lead("date").over(Window.partitionBy("passengerId").orderBy("date"))

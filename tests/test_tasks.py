@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from aerotally import session
-from aerotally.operators import itinerary, quality, traffic
+from aerotally.operators import itinerary, quality, residence, traffic
 from helpers import flights_df, passengers_df
 
 
@@ -26,6 +26,7 @@ def _plan(df) -> str:
     itinerary.distinct_countries_outside,
     quality.duplicate_boardings,
     traffic.route_traffic,
+    residence.days_outside_per_year,
 ])
 def test_tasks_follow_the_number_of_rows(flights, monkeypatch, answer):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 1)

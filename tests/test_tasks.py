@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from aerotally import session
 from aerotally.operators import itinerary, quality, residence, traffic
-from helpers import flights_df, passengers_df
+from aerotally.plans import requests
+from helpers import flights_df, passengers_df, sorted_rows
 
 
 @pytest.fixture
@@ -36,3 +39,16 @@ def test_tasks_follow_the_number_of_rows(flights, monkeypatch, answer):
 @pytest.mark.parametrize("answer", [itinerary.distinct_countries_outside, quality.duplicate_boardings])
 def test_rows_are_moved_once(flights, answer):
     assert _plan(answer(flights)).count("Exchange") == 1
+
+
+def test_boardings_are_not_moved_for_each_request(spark):
+    flights = flights_df(spark, "a,f,UK,US,2023-01-01 b,f,UK,US,2023-01-01 a,f,UK,US,2023-01-02 b,f,UK,US,2023-01-02 "
+                                "a,g,US,UK,2023-01-03 b,g,US,UK,2023-01-03 c,g,US,UK,2023-01-03")
+    days = [dt.date(2023, 1, day) for day in (1, 2, 3)]
+    asked = spark.createDataFrame(
+        [(1, 2, days[0], days[2]), (2, 2, days[0], days[1]), (3, 1, days[1], days[1])],
+        "requestId long, minFlights int, fromDate date, toDate date",
+    )
+    answers = requests.answer_requests(flights, asked)[0]
+    assert "hashpartitioning(requestId" not in _plan(answers)
+    assert sorted_rows(answers) == [(1, "a", "b", 2, days[0], days[2]), (3, "a", "b", 1, days[1], days[1])]

@@ -10,8 +10,8 @@ takes no part in the next, longer round.  Two rounds reach the full length:
    with the lowest name speaks for it, so consecutive places share a speaker.
    Only such runs of places are sorted: a run whose speaker is unique is done,
    and so is one that stands elsewhere as a whole.
-2. Full length.  The places of the runs still open are sorted by the pair of
-   their ranks at offset 0 and at half the length.
+2. Full length.  The places of the runs still open are sorted by one rank
+   made of their ranks at offset 0 and at half the length.
 
 Sorting deals rows out by rank and place together, so however often a string
 stands in the texts, no task holds all its places.
@@ -164,7 +164,10 @@ def _sorted_by_ranks(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys)
 
 
-def _speaking_runs(texts: DataFrame, length: int, place: str) -> DataFrame:
+def _speaking_runs(texts: DataFrame, length: int, doc_id: str) -> DataFrame:
+    """The runs of all texts, with start and number of places in one number:
+    ``start * length + places``, as a run has fewer places than ``length``."""
+
     def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, borders = _bytes_of(batch.column("text"))
@@ -176,16 +179,15 @@ def _speaking_runs(texts: DataFrame, length: int, place: str) -> DataFrame:
                         pa.array(run["whole"].view(np.int64)),
                         batch.column("doc_id").take(text),
                         batch.column("version").take(text),
-                        pa.array(run["start"].astype(np.int32)),
-                        pa.array(run["places"].astype(np.int32)),
+                        pa.array(run["start"] * length + run["places"]),
                     ],
-                    ["speaker", "whole", "doc_id", "version", "start", "places"],
+                    ["speaker", "whole", "doc_id", "version", "start_and_places"],
                 )
 
-    return texts.mapInArrow(ranked, f"speaker long, whole long, {place}")
+    return texts.mapInArrow(ranked, f"speaker long, whole long, {doc_id}, version int, start_and_places long")
 
 
-def _after_half(runs: DataFrame, place: str) -> DataFrame:
+def _after_half(runs: DataFrame, length: int, place: str) -> DataFrame:
     """Runs that repeat as a whole (``settled``), and those that go on to the next round.
 
     A run whose speaker is unique is left out.  One of each group of equal runs
@@ -198,11 +200,21 @@ def _after_half(runs: DataFrame, place: str) -> DataFrame:
             # Next to another run of the same speaker, or perhaps in the next task.
             beside = (speaker[1:] & ~whole[1:]) | (speaker[:-1] & ~whole[:-1]) | edge
             for settled, rows in ((True, repeats), (False, beside)):
-                kept = batch.filter(pa.array(rows)).drop_columns(["speaker", "whole"])
-                kept = kept.append_column("settled", pa.array(np.full(kept.num_rows, settled)))
-                yield kept.append_column("known", pa.array(repeats[rows]))
+                kept = batch.filter(pa.array(rows))
+                start, places = np.divmod(kept.column("start_and_places").to_numpy(), length)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        kept.column("doc_id"),
+                        kept.column("version"),
+                        pa.array(start.astype(np.int32)),
+                        pa.array(places.astype(np.int32)),
+                        pa.array(np.full(kept.num_rows, settled)),
+                        pa.array(repeats[rows]),
+                    ],
+                    ["doc_id", "version", "start", "places", "settled", "known"],
+                )
 
-    return _sorted_by_ranks(runs).mapInArrow(judged, f"{place}, settled boolean, known boolean")
+    return _sorted_by_ranks(runs).mapInArrow(judged, f"{place}, places int, settled boolean, known boolean")
 
 
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -211,8 +223,17 @@ def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1]) + np.repeat(starts - ends + counts, counts)
 
 
-def _single_places(texts: DataFrame, length: int, place: str) -> DataFrame:
-    """Both ranks of every place in the ``runs`` of the texts."""
+def _joint_rank(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """96 bits that stand for the names of both halves: 64, and 32 in the upper part of a number."""
+    return _mixed(first + _mixed(second)), _mixed(second ^ _mixed(~first)) & np.uint64(0xFFFFFFFF00000000)
+
+
+def _single_places(texts: DataFrame, length: int, doc_id: str) -> DataFrame:
+    """The joint rank of every place in the ``runs`` of the texts.
+
+    Its second part travels in one number with the place's start, as these rows
+    are the most that Spark moves.
+    """
     half = length // 2
 
     def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,36 +248,47 @@ def _single_places(texts: DataFrame, length: int, place: str) -> DataFrame:
                 names = Names(data[_ranges(borders[text[some]] + start[some], covered)])
                 at = _ranges(np.cumsum(covered) - covered, count)
                 of = pa.array(np.repeat(text[some], count))
+                rank, more = _joint_rank(names.of(at, half), names.of(at + length - half, half))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(names.of(at, half).view(np.int64)),
-                        pa.array(names.of(at + length - half, half).view(np.int64)),
+                        pa.array(rank.view(np.int64)),
+                        pa.array((more | _ranges(start[some], count).astype(np.uint64)).view(np.int64)),
                         batch.column("doc_id").take(of),
                         batch.column("version").take(of),
-                        pa.array(_ranges(start[some], count).astype(np.int32)),
                         pa.array(np.repeat(known[some], count)),
                     ],
-                    ["rank", "rank_after_half", "doc_id", "version", "start", "known"],
+                    ["rank", "more_and_start", "doc_id", "version", "known"],
                 )
 
-    return texts.mapInArrow(ranked, f"rank long, rank_after_half long, {place}, known boolean")
+    return texts.mapInArrow(ranked, f"rank long, more_and_start long, {doc_id}, version int, known boolean")
+
+
+def _with_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``_single_places`` with the second part of the rank and the start apart."""
+    for batch in batches:
+        both = batch.column("more_and_start").to_numpy()
+        more, start = pa.array((both >> 32).astype(np.int32)), pa.array((both & 0xFFFFFFFF).astype(np.int32))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("rank"), more, batch.column("doc_id"), batch.column("version"), start, batch.column("known")],
+            ["rank", "more", "doc_id", "version", "start", "known"],
+        )
 
 
 def _after_full(places: DataFrame, place: str) -> DataFrame:
     """Places whose string stands elsewhere too, without those ``known`` to repeat."""
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, _, both, edge in _ties(batches):
+        for batch, _, both, edge in _ties(_with_starts(batches)):
             repeats = both[1:] | both[:-1]
             found = repeats & ~batch.column("known").to_numpy(zero_copy_only=False)
             ranks = [pc.if_else(pa.array(edge), batch.column(i), None) for i in (0, 1)]
             columns = [*ranks, *batch.columns[2:5], pa.array(found), pa.array(edge)]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:5], "repeats", "edge"]).filter(pa.array(found | edge))
 
-    schema = f"rank long, rank_after_half long, {place}, repeats boolean, edge boolean"
+    schema = f"rank long, more int, {place}, repeats boolean, edge boolean"
     found = stored(_sorted_by_ranks(places).mapInArrow(judged, schema), "repeated-places")
     # The equal of a task's first or last row may be in the next task: two rows a task at most.
-    ranks = ["rank", "rank_after_half"]
+    ranks = ["rank", "more"]
     across = found.where("edge").groupBy(*ranks).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     late = found.where("edge AND NOT repeats").join(F.broadcast(across), ranks, "left_semi")
     return found.where("repeats").unionByName(late).drop(*ranks, "repeats", "edge")
@@ -307,17 +339,17 @@ def without_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     if length < 2 * _WORD:
         raise ValueError(f"length must be at least {2 * _WORD}")
-    place = f"doc_id {dict(docs.dtypes)['doc_id']}, version int, start int"
+    doc_id = f"doc_id {dict(docs.dtypes)['doc_id']}"
+    place = f"{doc_id}, version int, start int"
     version = F.hash("text").alias("version")
     texts = docs.select("doc_id", version, "text").where(F.octet_length("text") >= length)
 
-    runs = _speaking_runs(texts, length, f"{place}, places int")
-    runs = stored(_after_half(runs, f"{place}, places int"), "repeated-runs")
+    runs = stored(_after_half(_speaking_runs(texts, length, doc_id), length, place), "repeated-runs")
     still_open = _by_text(runs.where("NOT settled"), "start", "places", "known")
     # Texts go as one column, so none of theirs can clash with those found.
     rows = docs.select("doc_id", version, F.struct(*docs.columns).alias("row"))
     texts = _with_runs(texts, still_open, "inner")
-    single = _after_full(_single_places(texts, length, place), place).withColumn("places", F.lit(1))
+    single = _after_full(_single_places(texts, length, doc_id), place).withColumn("places", F.lit(1))
 
     found = _by_text(runs.where("settled").drop("settled", "known").unionByName(single), "start", "places")
     cut = _with_runs(rows, found, "left").withColumn("cut", _cut(length)("row.text", "runs"))

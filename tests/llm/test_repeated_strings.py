@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -60,6 +61,25 @@ def test_long_texts_in_pieces(monkeypatch):
     assert places == [p for a, b in zip(borders, borders[1:]) for p in range(a, b - 24 + 1)]
 
 
+def test_places_travel_in_few_numbers(spark):
+    texts = spark.createDataFrame(
+        [(7, 1, "0123456789abcdefghij0123456789abcdefghij", [(0, 3, False), (20, 1, True)])],
+        "doc_id long, version int, text string, runs array<struct<start: int, places: int, known: boolean>>",
+    )
+    moved = repeated_strings._single_places(texts, 20, "doc_id long")
+    assert [kind for _, kind in moved.dtypes].count("bigint") == 3 and len(moved.columns) == 5
+    rows = pa.Table.from_batches(repeated_strings._with_starts(moved.toArrow().to_batches()))
+    assert rows["start"].to_pylist() == [0, 1, 2, 20]
+    ranks = list(zip(rows["rank"].to_pylist(), rows["more"].to_pylist()))
+    assert ranks[0] == ranks[3] and len(set(ranks)) == 3
+
+
+def test_ranks_tell_apart_which_half_is_which():
+    first, second = np.array([[1, 2, 1, 1], [2, 1, 1, 3]], np.uint64)
+    for part in repeated_strings._joint_rank(first, second):
+        assert len(set(part.tolist())) == 4
+
+
 def test_repeated_rows_clashing_names_and_nulls(spark):
     line = "the same words stand here and there"
     rows = [(1, line, "a", 1), (1, line, "a", 1), (1, "something else under the same id", "b", 2), (None, line, "c", 3), (2, None, None, None)]
